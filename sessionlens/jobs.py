@@ -9,12 +9,16 @@ other values to analyse something else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sessionlens.operators import activity, criteria, export, keywords, products, quality, sessions
+from sessionlens.operators import activity, criteria, export, identity, keywords, paths, products, quality, sampling, sessions
 from sessionlens.operators.criteria import Criteria
 from sessionlens.plans import analysis
+from sessionlens.plans import incremental
 from sessionlens.plans import tasks as task_plans
-from sessionlens.sources import tables
+from sessionlens.runtime import new_output_dir
+from sessionlens.sources import ingest, tables
+from sessionlens.streaming import actions as stream_actions
 
 # The stored task the task-driven jobs run by default: a six-day range with
 # an age range, an occupation, sex and keywords, so four criteria are active.
@@ -326,3 +330,134 @@ def render_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unpack_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.unpack_sessions(_records(spark, tables_dir))
+
+
+# -- paths, identities, sampling ---------------------------------------------------
+
+# Example page flow for the conversion job: the five most visited pages in order.
+EXAMPLE_PAGE_FLOW = [1, 2, 3, 4, 5]
+EXAMPLE_SAMPLE_FRACTION = 0.1
+EXAMPLE_SAMPLE_SEED = 7
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.page_transitions(_actions(spark, tables_dir))
+
+
+def page_flow_conversion(spark: SparkSession, tables_dir: str, flow: list[int] | None = None) -> DataFrame:
+    return paths.page_flow_conversion(_actions(spark, tables_dir), flow or EXAMPLE_PAGE_FLOW)
+
+
+def user_session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.user_session_gaps(_actions(spark, tables_dir))
+
+
+def user_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.user_identity_clusters(_actions(spark, tables_dir))
+
+
+def sample_sessions(
+    spark: SparkSession,
+    tables_dir: str,
+    fraction: float = EXAMPLE_SAMPLE_FRACTION,
+    seed: int = EXAMPLE_SAMPLE_SEED,
+) -> DataFrame:
+    return sampling.sample_sessions(_actions(spark, tables_dir), fraction, seed)
+
+
+# -- loading tables ------------------------------------------------------------------
+#
+# Loading jobs write into a new folder under the session's checkpoint folder
+# (spark.checkpoint.dir, a shared location on a cluster) unless given one.
+
+
+def ingest_visit_actions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_output_dir(spark, "ingest_visit_actions")
+    return ingest.ingest_visit_actions(spark, tables.table_path(tables_dir, "visit_actions"), out)
+
+
+def ingest_user_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_output_dir(spark, "ingest_user_profiles")
+    return ingest.ingest_user_profiles(spark, tables.table_path(tables_dir, "user_profiles"), out)
+
+
+def ingest_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_output_dir(spark, "ingest_products")
+    return ingest.ingest_products(spark, tables.table_path(tables_dir, "products"), out)
+
+
+def incremental_session_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the profile table date by date, in batches of a few dates.
+
+    The log dates are processed in three runs, newest third first, then the
+    first run is repeated; the table must come out as if built in one pass.
+    """
+    out = out_dir or new_output_dir(spark, "incremental_session_profiles")
+    actions = _actions(spark, tables_dir)
+    dates = [r["date"] for r in actions.select(F.col("date").cast("string").alias("date")).distinct().orderBy("date").collect()]
+    third = max(1, len(dates) // 3)
+    runs = [dates[2 * third :], dates[:third], dates[third : 2 * third], dates[2 * third :]]
+    for run in runs:
+        if run:
+            incremental.update_partials(actions, run, out)
+    return incremental.session_profiles(spark, out)
+
+
+# -- streaming -------------------------------------------------------------------------
+#
+# Each streaming job reads the action table as a file stream, processes what
+# is there (a restart resumes from the checkpoint) and returns its result.
+
+
+def _stream_source(tables_dir: str) -> str:
+    return tables.table_path(tables_dir, "visit_actions*")
+
+
+def stream_ingest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_ingest_actions")
+    stream_actions.stream_ingest_actions(spark, _stream_source(tables_dir), out)
+    return stream_actions.ingested_actions(spark, out)
+
+
+def stream_dedupe_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_dedupe_actions")
+    stream_actions.stream_dedupe_actions(spark, _stream_source(tables_dir), out)
+    return stream_actions.deduped_actions(spark, out)
+
+
+def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_daily_active_users")
+    stream_actions.stream_daily_active_users(spark, _stream_source(tables_dir), out)
+    return stream_actions.daily_active_users_result(spark, out)
+
+
+def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_keyword_counts")
+    stream_actions.stream_keyword_counts(spark, _stream_source(tables_dir), out)
+    return stream_actions.keyword_counts_result(spark, out)
+
+
+def stream_hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_hourly_action_counts")
+    stream_actions.stream_hourly_action_counts(spark, _stream_source(tables_dir), out)
+    return stream_actions.hourly_action_counts_result(spark, out)
+
+
+def stream_session_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_session_profiles")
+    stream_actions.stream_session_profiles(spark, _stream_source(tables_dir), out)
+    return stream_actions.session_profiles_result(spark, out)
+
+
+def stream_task_matches(spark: SparkSession, tables_dir: str, task_id: int = EXAMPLE_TASK_ID) -> DataFrame:
+    crit = task_plans.load_criteria(_tasks(spark, tables_dir), task_id)
+    users = _users(spark, tables_dir)
+    out = new_output_dir(spark, "stream_task_matches")
+    stream_actions.stream_task_matches(spark, _stream_source(tables_dir), users, crit, out)
+    return stream_actions.task_matches_result(spark, out, users, crit)
+
+
+def stream_windowed_counts_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_windowed_counts_with_watermark")
+    stream_actions.stream_windowed_counts_with_watermark(spark, _stream_source(tables_dir), out)
+    return stream_actions.windowed_counts_result(spark, out)
