@@ -64,13 +64,17 @@ def sex_is(value: Column) -> Column:
     return F.coalesce(F.col("sex") == value, F.lit(False))
 
 
-def searched_any(tokens: Column) -> Column:
-    words = F.flatten(F.transform(F.col("search_keywords"), lambda k: F.split(k, ",")))
+def searched_any(tokens: Column, keywords: Column | None = None) -> Column:
+    """Some keyword, split on commas, equals a token.  Overlap distributes over
+    unions, so this can be evaluated on partial keyword sets and OR-ed."""
+    kws = F.col("search_keywords") if keywords is None else keywords
+    words = F.flatten(F.transform(kws, lambda k: F.split(k, ",")))
     return F.coalesce(F.arrays_overlap(words, tokens), F.lit(False))
 
 
-def clicked_any(tokens: Column) -> Column:
-    ids = F.transform(F.col("click_category_ids"), lambda c: c.cast("string"))
+def clicked_any(tokens: Column, categories: Column | None = None) -> Column:
+    cats = F.col("click_category_ids") if categories is None else categories
+    ids = F.transform(cats, lambda c: c.cast("string"))
     return F.coalesce(F.arrays_overlap(ids, tokens), F.lit(False))
 
 

@@ -26,7 +26,6 @@ from sessionlens.operators.products import category_action_counts
 
 from sessionlens.operators.criteria import (
     Criteria,
-    column_predicate,
     column_predicates,
     filter_date_range,
     filter_sessions,
@@ -38,7 +37,7 @@ from sessionlens.operators.sessions import (
     session_partials,
 )
 from sessionlens.plans.tasks import load_criteria, runnable_tasks
-from sessionlens.schemas import ENRICHED_COLUMNS
+from sessionlens.schemas import ENRICHED_COLUMNS, USER_COLUMNS
 
 
 def enriched_in_range(actions: DataFrame, users: DataFrame, criteria: Criteria) -> DataFrame:
@@ -171,32 +170,94 @@ def _task_dates(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     return expanded.join(log_dates, "date", "inner")
 
 
-def enriched_by_task(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Joined session profiles per runnable task, each cut to that task's range.
+def _task_flags(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per runnable task and joined session: whether each criterion passes.
 
-    Returns the enriched columns plus ``task_id`` and the task's decoded
-    criteria columns (prefixed ``t_``), ready for ``column_predicate("t_")``.
+    Keyword and category criteria are decided on each (date, session) partial
+    before merging, because "any listed value occurs" holds for a union
+    exactly when it holds for one of its parts.  The merge then carries only
+    flags, counts and bounds, never the keyword and category arrays, so a
+    session with many long keywords costs the same for every task covering it.
+    Returns ``task_id``, the enriched profile columns except the two arrays,
+    the task's criteria as ``t_*`` columns and one ``pass_*`` flag per criterion.
     """
-    action_dates = actions.select(F.col("date").cast("string").alias("date"), *[c for c in actions.columns if c != "date"])
-    partials = session_partials(action_dates, "date")
+    partials = session_partials(actions.withColumn("date", F.col("date").cast("string")), "date").select(
+        "date",
+        "session_id",
+        "user_id",
+        "first_ts",
+        "last_ts",
+        "steps",
+        # comma tokens of the keywords and text of the category ids, once per partial
+        F.array_distinct(F.flatten(F.transform("keywords", lambda k: F.split(k, ",")))).alias("words"),
+        F.transform("categories", lambda c: c.cast("string")).alias("cat_text"),
+    )
     task_dates = _task_dates(tasks, actions)
     crit_cols = [c for c in task_dates.columns if c not in ("task_id", "date")]
-    per_task = partials.join(task_dates.select("task_id", "date"), "date", "inner")
-    profiles = merge_partials(per_task.drop("date"), "task_id")
-    enriched = enrich_sessions_keyed(profiles, users)
+    covering = task_dates.select("task_id", "date", F.col("keywords").alias("_kw"), F.col("category_ids").alias("_cat"))
+    per_part = partials.join(covering, "date", "inner").select(
+        "task_id",
+        "session_id",
+        "user_id",
+        "first_ts",
+        "last_ts",
+        "steps",
+        F.when(F.col("_kw").isNotNull(), F.coalesce(F.arrays_overlap("words", "_kw"), F.lit(False))).alias("kw_hit"),
+        F.when(F.col("_cat").isNotNull(), F.coalesce(F.arrays_overlap("cat_text", "_cat"), F.lit(False))).alias("cat_hit"),
+    )
+    merged = per_part.groupBy("task_id", "session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("first_ts").alias("start_time"),
+        (F.unix_seconds(F.max("last_ts")) - F.unix_seconds(F.min("first_ts"))).alias("visit_length"),
+        F.sum("steps").cast("bigint").alias("step_length"),
+        F.coalesce(F.bool_or("kw_hit"), F.lit(False)).alias("kw_hit"),
+        F.coalesce(F.bool_or("cat_hit"), F.lit(False)).alias("cat_hit"),
+    )
+    user_side = users.select("user_id", *USER_COLUMNS)
     crit = task_dates.select("task_id", *[F.col(c).alias("t_" + c) for c in crit_cols]).dropDuplicates(["task_id"])
-    return enriched.join(crit, "task_id", "inner")
-
-
-def enrich_sessions_keyed(profiles: DataFrame, users: DataFrame) -> DataFrame:
-    user_side = users.select("user_id", "age", "professional", "city", "sex")
-    return profiles.join(user_side, "user_id", "inner").select("task_id", *ENRICHED_COLUMNS)
+    joined = merged.join(user_side, "user_id", "inner").join(crit, "task_id", "inner")
+    checks = column_predicates("t_")
+    flags = {
+        "age": checks["age"],
+        "professionals": checks["professionals"],
+        "cities": checks["cities"],
+        "sex": checks["sex"],
+        "keywords": (checks["keywords"][0], F.col("kw_hit")),
+        "categories": (checks["categories"][0], F.col("cat_hit")),
+    }
+    cols = [F.col(c) for c in joined.columns]
+    for name, (active, passes) in flags.items():
+        cols.append(passes.alias(f"pass_{name}"))
+        cols.append(active.alias(f"active_{name}"))
+    out = joined.select(*cols)
+    every = reduce(and_, [~F.col(f"active_{n}") | F.col(f"pass_{n}") for n in flags])
+    return out.withColumn("passes", every)
+
+
+CRITERIA = ["age", "professionals", "cities", "sex", "keywords", "categories"]
 
 
 def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Selected sessions of every runnable task, keyed by ``task_id``."""
-    enriched = enriched_by_task(actions, users, tasks)
-    return enriched.where(column_predicate("t_")).select("task_id", *ENRICHED_COLUMNS)
+    """Selected sessions of every runnable task, keyed by ``task_id``.
+
+    Selection runs on flags (see ``_task_flags``); the keyword and category
+    arrays are then merged only for the selected (task, session) pairs.
+    """
+    chosen = _task_flags(actions, users, tasks).where("passes")
+    partials = session_partials(actions.withColumn("date", F.col("date").cast("string")), "date")
+    task_dates = _task_dates(tasks, actions).select("task_id", "date")
+    pairs = chosen.select("task_id", "session_id").distinct()
+    arrays = (
+        partials.select("date", "session_id", "keywords", "categories")
+        .join(task_dates, "date", "inner")
+        .join(pairs, ["task_id", "session_id"], "left_semi")
+        .groupBy("task_id", "session_id")
+        .agg(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("keywords")))).alias("search_keywords"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("click_category_ids"),
+        )
+    )
+    return chosen.join(arrays, ["task_id", "session_id"], "inner").select("task_id", *ENRICHED_COLUMNS)
 
 
 def task_rejections(tasks: DataFrame) -> DataFrame:
@@ -209,30 +270,26 @@ def session_counts_by_task(actions: DataFrame, users: DataFrame, tasks: DataFram
 
     Runnable tasks whose range holds no joined session appear with zeros.
     """
-    enriched = enriched_by_task(actions, users, tasks)
-    counts = enriched.groupBy("task_id").agg(
-        F.count(F.lit(1)).alias("sessions_before"),
-        F.count_if(column_predicate("t_")).alias("sessions_after"),
+    counts = (
+        _task_flags(actions, users, tasks)
+        .groupBy("task_id")
+        .agg(F.count(F.lit(1)).alias("sessions_before"), F.count_if("passes").alias("sessions_after"))
     )
     ids = runnable_tasks(tasks).where(F.col("reason").isNull()).select("task_id")
-    return (
-        ids.join(counts, "task_id", "left")
-        .select(
-            "task_id",
-            F.coalesce("sessions_before", F.lit(0)).cast("bigint").alias("sessions_before"),
-            F.coalesce("sessions_after", F.lit(0)).cast("bigint").alias("sessions_after"),
-        )
+    return ids.join(counts, "task_id", "left").select(
+        "task_id",
+        F.coalesce("sessions_before", F.lit(0)).cast("bigint").alias("sessions_before"),
+        F.coalesce("sessions_after", F.lit(0)).cast("bigint").alias("sessions_after"),
     )
 
 
 def filter_selectivity(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per runnable task and active criterion: joined sessions kept by that criterion alone."""
-    enriched = enriched_by_task(actions, users, tasks)
-    preds = column_predicates("t_")
-    aggs = [F.count(F.lit(1)).alias("sessions_before")]
-    for name, (_, passes) in preds.items():
-        aggs.append(F.count_if(passes).alias(f"kept_{name}"))
-    counts = enriched.groupBy("task_id").agg(*aggs)
+    counts = (
+        _task_flags(actions, users, tasks)
+        .groupBy("task_id")
+        .agg(F.count(F.lit(1)).alias("sessions_before"), *[F.count_if(f"pass_{n}").alias(f"kept_{n}") for n in CRITERIA])
+    )
     runnable = runnable_tasks(tasks).where(F.col("reason").isNull())
     active = runnable.select(
         "task_id",
@@ -243,22 +300,16 @@ def filter_selectivity(actions: DataFrame, users: DataFrame, tasks: DataFrame) -
             )
         ).alias("criterion"),
     )
-    joined = active.join(counts, "task_id", "left")
-    kept = reduce(
-        lambda acc, name: acc.when(F.col("criterion") == name, F.col(f"kept_{name}")),
-        list(preds)[1:],
-        F.when(F.col("criterion") == list(preds)[0], F.col(f"kept_{list(preds)[0]}")),
-    )
-    return joined.select(
+    kept = F.coalesce(*[F.when(F.col("criterion") == n, F.col(f"kept_{n}")) for n in CRITERIA], F.lit(0))
+    return active.join(counts, "task_id", "left").select(
         "task_id",
         "criterion",
         F.coalesce("sessions_before", F.lit(0)).cast("bigint").alias("sessions_before"),
-        F.coalesce(kept, F.lit(0)).cast("bigint").alias("sessions_kept"),
+        kept.cast("bigint").alias("sessions_kept"),
     )
 
 
 __all__ = [
-    "enriched_by_task",
     "enriched_in_range",
     "filter_selectivity",
     "preview_sessions",

@@ -18,18 +18,35 @@ from sessionlens import schemas
 
 
 
-def _load(spark: SparkSession, source, schema: T.StructType) -> DataFrame:
+def _load(spark: SparkSession, source, schema: T.StructType, spread: bool = False) -> DataFrame:
     if isinstance(source, DataFrame):
         df = source
     elif isinstance(source, str) and (
         "/" in source or source.endswith(".parquet") or os.path.exists(source)
     ):
         df = spark.read.parquet(source)
+        if spread:
+            df = spread_small_scan(spark, df)
     else:
         df = spark.table(source)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Parquet splits by row group, so a file written as one row group is read
+    by one task, and everything up to the first shuffle (time parsing,
+    partial aggregation) would run on one core.  A round-robin repartition
+    then costs one small shuffle and buys full parallelism.  Large inputs
+    have far more splits than cores and are left untouched.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of one table inside a folder holding one Parquet file per table."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -37,7 +54,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_actions(spark: SparkSession, source) -> DataFrame:
     """The action log with its 13 declared columns."""
-    return _load(spark, source, schemas.ACTIONS)
+    return _load(spark, source, schemas.ACTIONS, spread=True)
 
 
 def read_users(spark: SparkSession, source) -> DataFrame:
