@@ -13,7 +13,21 @@ from importlib import resources
 
 from sessionlens import jobs
 
-_PACKAGES = ("sessionlens.operators", "sessionlens.plans")
+_PACKAGES = ("sessionlens.operators", "sessionlens.plans", "sessionlens.sources")
+
+# Jobs that must return exactly what another query's SQL states: streaming and
+# incremental versions end with the batch result, the streamed task matches
+# with the single-task analysis.
+SAME_RESULT_AS = {
+    "incremental_session_profiles": "aggregate_sessions",
+    "stream_session_profiles": "aggregate_sessions",
+    "stream_daily_active_users": "daily_active_users",
+    "stream_keyword_counts": "keyword_search_counts",
+    "stream_hourly_action_counts": "hourly_action_counts",
+    "stream_dedupe_actions": "dedupe_actions",
+    "stream_ingest_actions": "ingest_visit_actions",
+    "stream_task_matches": "session_analysis",
+}
 
 
 def _parameters() -> dict[str, str]:
@@ -34,6 +48,7 @@ def _parameters() -> dict[str, str]:
         ":keywords": q(c.keywords),
         ":category_ids": q(c.category_ids),
         ":params": q(jobs.EXAMPLE_PARAMS),
+        ":flow": "[" + ", ".join(str(p) for p in jobs.EXAMPLE_PAGE_FLOW) + "]::BIGINT[]",
     }
 
 
@@ -56,4 +71,6 @@ def all_reference_sql() -> dict[str, str]:
             if f.name.endswith(".sql"):
                 name = f.name[: -len(".sql")]
                 out[name] = reference_sql(name)
+    for name, same in SAME_RESULT_AS.items():
+        out[name] = reference_sql(same)
     return out
