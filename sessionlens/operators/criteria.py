@@ -47,21 +47,25 @@ def tokens_literal(text: str | None) -> Column | None:
 # -- predicates over enriched profiles ---------------------------------------
 
 
+# Predicates are null where the data value is null; a WHERE clause and
+# ``count_if`` both treat that as failing.  Kept in this plain form, the age
+# and sex tests reach the Parquet scan as pushed filters.
+
+
 def age_between(start: Column, end: Column) -> Column:
-    age = F.col("age")
-    return F.coalesce(age.isNotNull() & (age >= start) & (age <= end), F.lit(False))
+    return F.col("age").between(start, end)
 
 
 def occupation_in(tokens: Column) -> Column:
-    return F.coalesce(F.arrays_overlap(F.split(F.col("professional"), ","), tokens), F.lit(False))
+    return F.arrays_overlap(F.split(F.col("professional"), ","), tokens)
 
 
 def city_in(tokens: Column) -> Column:
-    return F.coalesce(F.arrays_overlap(F.split(F.col("city"), ","), tokens), F.lit(False))
+    return F.arrays_overlap(F.split(F.col("city"), ","), tokens)
 
 
 def sex_is(value: Column) -> Column:
-    return F.coalesce(F.col("sex") == value, F.lit(False))
+    return F.col("sex") == value
 
 
 def searched_any(tokens: Column, keywords: Column | None = None) -> Column:
@@ -176,7 +180,7 @@ def column_predicates(prefix: str = "") -> dict[str, tuple[Column, Column]]:
     age_on = (
         c("start_age").isNotNull() & (c("start_age") != "") & c("end_age").isNotNull() & (c("end_age") != "")
     )
-    out = {
+    checks = {
         "age": (age_on, age_between(c("start_age").try_cast("int"), c("end_age").try_cast("int"))),
         "professionals": (c("professionals").isNotNull(), occupation_in(c("professionals"))),
         "cities": (c("cities").isNotNull(), city_in(c("cities"))),
@@ -184,7 +188,7 @@ def column_predicates(prefix: str = "") -> dict[str, tuple[Column, Column]]:
         "keywords": (c("keywords").isNotNull(), searched_any(c("keywords"))),
         "categories": (c("category_ids").isNotNull(), clicked_any(c("category_ids"))),
     }
-    return out
+    return {name: (active, F.coalesce(passes, F.lit(False))) for name, (active, passes) in checks.items()}
 
 
 def column_predicate(prefix: str = "") -> Column:

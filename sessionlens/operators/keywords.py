@@ -23,11 +23,20 @@ def keyword_search_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-def approx_keyword_sessions(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sessions per keyword (about 1% error)."""
-    return _searches(actions).groupBy("keyword").agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate")
-    )
+# Size of the HLL sketches: 2^14 buckets, about 0.8% relative standard error.
+# The sketch keeps a compact exact list while a group is small, so rare
+# keywords and quiet days are counted exactly, and it never holds more than
+# 16 KB per group however many values it sees.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_keyword_sessions(actions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct sessions per keyword, from an HLL sketch per keyword."""
+    return _searches(actions).groupBy("keyword").agg(distinct_estimate("session_id", lg_k).alias("sessions_estimate"))
 
 
 def approx_top_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
@@ -82,11 +91,9 @@ def top_sessions_by_steps(actions: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.alias("rank"), "session_id", "user_id", "step_length", "visit_length")
 
 
-def approx_daily_users(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per log date."""
-    return actions.groupBy("date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
-    )
+def approx_daily_users(actions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users per log date, from an HLL sketch per date."""
+    return actions.groupBy("date").agg(distinct_estimate("user_id", lg_k).alias("users_estimate"))
 
 
 QUANTILES = (0.5, 0.9, 0.99)
