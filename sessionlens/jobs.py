@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.operators import activity, criteria, export, identity, keywords, paths, products, quality, sampling, sessions
+from sessionlens.operators import activity, criteria, export, identity, keywords, models, paths, products, quality, sampling, sessions
 from sessionlens.operators.criteria import Criteria
 from sessionlens.plans import analysis
 from sessionlens.plans import incremental
@@ -461,3 +461,18 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, tables_dir: str)
     out = new_output_dir(spark, "stream_windowed_counts_with_watermark")
     stream_actions.stream_windowed_counts_with_watermark(spark, _stream_source(tables_dir), out)
     return stream_actions.windowed_counts_result(spark, out)
+
+
+# -- learned models ----------------------------------------------------------------
+
+
+def session_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.session_behaviour_clusters(_actions(spark, tables_dir))
+
+
+def predict_session_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.predict_session_purchase(_actions(spark, tables_dir), _users(spark, tables_dir))
+
+
+def predict_user_category_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.predict_user_category_interest(_actions(spark, tables_dir), _users(spark, tables_dir))
