@@ -37,6 +37,7 @@ from sessionlens.operators.sessions import (
     session_partials,
 )
 from sessionlens.plans.tasks import load_criteria, runnable_tasks
+from sessionlens.runtime import checkpoint_root
 from sessionlens.schemas import ENRICHED_COLUMNS, USER_COLUMNS
 
 
@@ -152,25 +153,34 @@ def sessions_by_profile_segment(selected: DataFrame) -> DataFrame:
 
 
 def _task_dates(tasks: DataFrame, actions: DataFrame) -> DataFrame:
-    """(task, log date) pairs for the log dates present inside each runnable task's range.
+    """(task, log date) for every date of each runnable task's range that the log can hold.
 
-    Only the distinct log dates of the data are used, so a task with a huge
-    range costs no more than one covering the whole log.
+    Ranges are clipped to the log's first and last date (one small
+    aggregation), so a task asking for years costs no more than one covering
+    the whole log.  Dates without rows simply find no partner in the later
+    equi-join on date.
     """
     runnable = runnable_tasks(tasks).where(F.col("reason").isNull()).drop("reason", "valid")
-    log_dates = actions.select(F.col("date").cast("string").alias("date")).distinct()
-    span = log_dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    span = actions.agg(F.min(F.col("date").cast("string")).alias("lo"), F.max(F.col("date").cast("string")).alias("hi")).first()
     if span is None or span["lo"] is None:
         return runnable.withColumn("date", F.lit(None).cast("string")).limit(0)
-    lo, hi = span["lo"], span["hi"]
-    start = F.greatest(F.to_date("start_date"), F.to_date(F.lit(lo)))
-    end = F.least(F.to_date("end_date"), F.to_date(F.lit(hi)))
+    start = F.greatest(F.to_date("start_date"), F.to_date(F.lit(span["lo"])))
+    end = F.least(F.to_date("end_date"), F.to_date(F.lit(span["hi"])))
     days = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-    expanded = runnable.withColumn("date", F.explode(F.transform(days, lambda d: d.cast("string"))))
-    return expanded.join(log_dates, "date", "inner")
+    return runnable.withColumn("date", F.explode(F.transform(days, lambda d: d.cast("string"))))
 
 
-def _task_flags(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
+def _date_partials(actions: DataFrame) -> DataFrame:
+    return session_partials(actions.withColumn("date", F.col("date").cast("string")), "date")
+
+
+def _task_flags(
+    actions: DataFrame,
+    users: DataFrame,
+    tasks: DataFrame,
+    partials: DataFrame | None = None,
+    task_dates: DataFrame | None = None,
+) -> DataFrame:
     """Per runnable task and joined session: whether each criterion passes.
 
     Keyword and category criteria are decided on each (date, session) partial
@@ -181,7 +191,7 @@ def _task_flags(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataF
     Returns ``task_id``, the enriched profile columns except the two arrays,
     the task's criteria as ``t_*`` columns and one ``pass_*`` flag per criterion.
     """
-    partials = session_partials(actions.withColumn("date", F.col("date").cast("string")), "date").select(
+    partials = (_date_partials(actions) if partials is None else partials).select(
         "date",
         "session_id",
         "user_id",
@@ -192,7 +202,7 @@ def _task_flags(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataF
         F.array_distinct(F.flatten(F.transform("keywords", lambda k: F.split(k, ",")))).alias("words"),
         F.transform("categories", lambda c: c.cast("string")).alias("cat_text"),
     )
-    task_dates = _task_dates(tasks, actions)
+    task_dates = _task_dates(tasks, actions) if task_dates is None else task_dates
     crit_cols = [c for c in task_dates.columns if c not in ("task_id", "date")]
     covering = task_dates.select("task_id", "date", F.col("keywords").alias("_kw"), F.col("category_ids").alias("_cat"))
     per_part = partials.join(covering, "date", "inner").select(
@@ -243,13 +253,16 @@ def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: Data
     Selection runs on flags (see ``_task_flags``); the keyword and category
     arrays are then merged only for the selected (task, session) pairs.
     """
-    chosen = _task_flags(actions, users, tasks).where("passes")
-    partials = session_partials(actions.withColumn("date", F.col("date").cast("string")), "date")
-    task_dates = _task_dates(tasks, actions).select("task_id", "date")
+    checkpoint_root(actions.sparkSession)
+    # The partials feed two passes (selection, then arrays); materialise them
+    # once in the checkpoint folder instead of aggregating the log twice.
+    partials = _date_partials(actions).checkpoint(eager=True)
+    task_dates = _task_dates(tasks, actions)
+    chosen = _task_flags(actions, users, tasks, partials, task_dates).where("passes")
     pairs = chosen.select("task_id", "session_id").distinct()
     arrays = (
         partials.select("date", "session_id", "keywords", "categories")
-        .join(task_dates, "date", "inner")
+        .join(task_dates.select("task_id", "date"), "date", "inner")
         .join(pairs, ["task_id", "session_id"], "left_semi")
         .groupBy("task_id", "session_id")
         .agg(

@@ -41,27 +41,36 @@ def _param_node(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")
 
 
-def _is_string_array(node: Column) -> Column:
-    kind = F.schema_of_variant(node)
-    arr = F.try_variant_get(node, "$", "array<string>")
-    return (kind == "ARRAY<STRING>") | ((kind == "ARRAY<VOID>") & (F.size(arr) == 0))
-
-
 def _raw_params(tasks: DataFrame) -> DataFrame:
-    """Per task row: parsed JSON object flag, and per key its type check, element 0 and length."""
-    v = F.try_parse_json(F.col("task_param"))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    cols = [F.col("task_id"), (F.col("task_param").isNotNull() & F.coalesce(is_object, F.lit(False))).alias("is_object")]
-    for key, name in PARAM_KEYS.items():
-        node = _param_node(v, key)
-        arr = F.try_variant_get(node, "$", "array<string>")
+    """Per task row: parsed JSON object flag, and per key its type check, element 0 and length.
+
+    Built in stages (parse once, extract each key's node once, then derive
+    values) so each JSON text is parsed a single time per row.
+    """
+    parsed = tasks.select("task_id", "task_param", F.try_parse_json(F.col("task_param")).alias("_v"))
+    nodes = parsed.select(
+        "task_id",
+        (F.col("task_param").isNotNull() & F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))).alias("is_object"),
+        *[_param_node(F.col("_v"), key).alias(f"_{name}") for key, name in PARAM_KEYS.items()],
+    )
+    typed = nodes.select(
+        "task_id",
+        "is_object",
+        *[F.col(f"_{name}").alias(f"{name}__node") for name in PARAM_KEYS.values()],
+        *[F.schema_of_variant(f"_{name}").alias(f"{name}__kind") for name in PARAM_KEYS.values()],
+        *[F.try_variant_get(F.col(f"_{name}"), "$", "array<string>").alias(f"{name}__arr") for name in PARAM_KEYS.values()],
+    )
+    cols = [F.col("task_id"), F.col("is_object")]
+    for name in PARAM_KEYS.values():
+        kind, arr = F.col(f"{name}__kind"), F.col(f"{name}__arr")
+        string_array = (kind == "ARRAY<STRING>") | ((kind == "ARRAY<VOID>") & (F.size(arr) == 0))
         cols += [
-            node.isNotNull().alias(f"{name}__present"),
-            (node.isNull() | _is_string_array(node)).alias(f"{name}__ok"),
+            F.col(f"{name}__node").isNotNull().alias(f"{name}__present"),
+            (F.col(f"{name}__node").isNull() | string_array).alias(f"{name}__ok"),
             F.get(arr, 0).alias(f"{name}__first"),
             F.size(arr).alias(f"{name}__len"),
         ]
-    return tasks.select(*cols)
+    return typed.select(*cols)
 
 
 def _decode(raw: DataFrame) -> DataFrame:
