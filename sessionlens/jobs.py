@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionlens.operators import activity, criteria, export, identity, keywords, models, paths, products, quality, sampling, sessions
 from sessionlens.operators.criteria import Criteria
+from sessionlens.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from sessionlens.plans import analysis
 from sessionlens.plans import incremental
 from sessionlens.plans import tasks as task_plans
@@ -174,8 +176,12 @@ def task_param_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return task_plans.task_param_validation(_tasks(spark, tables_dir))
 
 
-def session_analysis(spark: SparkSession, tables_dir: str, task_id: int = EXAMPLE_TASK_ID) -> DataFrame:
-    return analysis.run_task(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir), task_id)
+def session_analysis(spark: SparkSession, tables_dir: str, task_id: int = EXAMPLE_TASK_ID, out_dir: str | None = None) -> DataFrame:
+    """Run a stored task end to end: counts and previews are printed, selected profiles written and returned."""
+    out = out_dir or new_output_dir(spark, "session_analysis")
+    report = analysis.run_task_report(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir), task_id, out)
+    print(f"task {task_id}: {report.sessions_before} joined sessions in range, {report.sessions_after} selected")
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(report.selected_path)
 
 
 def session_counts(spark: SparkSession, tables_dir: str, task_id: int = EXAMPLE_TASK_ID) -> DataFrame:
@@ -188,8 +194,12 @@ def preview_sessions(spark: SparkSession, tables_dir: str, task_id: int = EXAMPL
     return analysis.preview_sessions(_actions(spark, tables_dir), _users(spark, tables_dir), crit)
 
 
-def session_analysis_all_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.session_analysis_all_tasks(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir))
+def session_analysis_all_tasks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every stored task; results are written by task id, rejected tasks listed beside them."""
+    out = out_dir or new_output_dir(spark, "session_analysis_all_tasks")
+    path = analysis.run_all_tasks(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir), out)
+    schema = T.StructType([*ENRICHED_SCHEMA.fields, T.StructField("task_id", T.LongType())])
+    return spark.read.schema(schema).parquet(path).select("task_id", *ENRICHED_COLUMNS)
 
 
 def session_counts_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,8 +334,11 @@ def duplicate_user_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- export ------------------------------------------------------------------------
 
 
-def render_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export.render_sessions(_enriched_all(spark, tables_dir))
+def render_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Render every joined profile as a line and write the lines as a text folder."""
+    lines = export.render_sessions(_enriched_all(spark, tables_dir))
+    export.write_session_lines(lines, out_dir or new_output_dir(spark, "render_sessions"))
+    return lines
 
 
 def unpack_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ times tasks.
 
 from __future__ import annotations
 
+import os
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -22,8 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sessionlens.operators.products import category_action_counts
-
 from sessionlens.operators.criteria import (
     Criteria,
     column_predicates,
@@ -33,9 +33,9 @@ from sessionlens.operators.criteria import (
 from sessionlens.operators.sessions import (
     aggregate_sessions,
     enrich_sessions,
-    merge_partials,
     session_partials,
 )
+from sessionlens.operators.products import category_action_counts
 from sessionlens.plans.tasks import load_criteria, runnable_tasks
 from sessionlens.runtime import checkpoint_root
 from sessionlens.schemas import ENRICHED_COLUMNS, USER_COLUMNS
@@ -332,4 +332,66 @@ __all__ = [
     "session_counts",
     "session_counts_by_task",
     "task_rejections",
+    "TaskReport",
+    "run_all_tasks",
+    "run_task_report",
 ]
+
+
+# -- end-to-end runs that write their outputs ------------------------------------
+
+
+@dataclass
+class TaskReport:
+    """What one run of a stored task produced."""
+
+    task_id: int
+    criteria: Criteria
+    sessions_before: int
+    sessions_after: int
+    preview: DataFrame
+    selected_path: str
+
+
+def run_task_report(actions: DataFrame, users: DataFrame, tasks: DataFrame, task_id: int, out_dir: str) -> TaskReport:
+    """Run one stored task end to end and write its selected profiles.
+
+    The joined profiles of the range are materialised once (a checkpoint in
+    the shared folder), then counted before and after the criteria in one
+    pass, previewed (ten rows per stage) and the selected rows are written
+    as a Parquet table under ``out_dir/selected``.
+    """
+    criteria = load_criteria(tasks, task_id)
+    checkpoint_root(actions.sparkSession)
+    enriched = enriched_in_range(actions, users, criteria).checkpoint(eager=True)
+    counts = enriched.agg(
+        F.count(F.lit(1)).alias("before"), F.count_if(criteria.predicate()).alias("after")
+    ).first()
+    order = [F.col(c).asc_nulls_first() for c in _PREVIEW_ORDER]
+    preview = (
+        enriched.orderBy(*order).limit(10).select(F.lit("all").alias("stage"), *ENRICHED_COLUMNS)
+        .unionByName(
+            filter_sessions(enriched, criteria).orderBy(*order).limit(10).select(F.lit("selected").alias("stage"), *ENRICHED_COLUMNS)
+        )
+    )
+    path = os.path.join(out_dir, "selected")
+    filter_sessions(enriched, criteria).write.mode("overwrite").parquet(path)
+    return TaskReport(task_id, criteria, int(counts["before"]), int(counts["after"]), preview, path)
+
+
+def run_all_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame, out_dir: str) -> str:
+    """Run every stored task; write results partitioned by task id and a report of rejected tasks.
+
+    Returns the folder of the results table (``out_dir/selected``); rejected
+    tasks and their reasons go to ``out_dir/rejected``.
+    """
+    task_rejections(tasks).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    path = os.path.join(out_dir, "selected")
+    (
+        session_analysis_all_tasks(actions, users, tasks)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("task_id")
+        .parquet(path)
+    )
+    return path

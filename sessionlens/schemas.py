@@ -71,3 +71,20 @@ ENRICHED_COLUMNS = PROFILE_COLUMNS + USER_COLUMNS
 
 ACTION_COLUMNS = [f.name for f in ACTIONS.fields]
 USER_TABLE_COLUMNS = [f.name for f in USERS.fields]
+
+# An enriched session profile: the profile plus the owner's profile fields.
+ENRICHED_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("search_keywords", T.ArrayType(T.StringType())),
+        T.StructField("click_category_ids", T.ArrayType(T.LongType())),
+        T.StructField("visit_length", T.LongType()),
+        T.StructField("step_length", T.LongType()),
+        T.StructField("start_time", T.TimestampType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("professional", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("sex", T.StringType()),
+    ]
+)
