@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions import action_kind, parse_action_time
 from sessionlens.operators.sampling import session_draw
+from sessionlens.operators.sequence import dense_index
 
 KINDS = ["search", "click", "order", "pay", "view"]
 
@@ -132,13 +133,6 @@ def user_category_signals(actions: DataFrame) -> DataFrame:
     return clicks
 
 
-def _dense_ids(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Map each distinct value of ``col`` to a dense int index, distributed (zipWithIndex)."""
-    distinct = df.select(col).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return df.sparkSession.createDataFrame(indexed, f"{col} bigint, {name} int")
-
-
 def predict_user_category_interest(actions: DataFrame, users: DataFrame, top_n: int = 5, rank: int = 8, seed: int = 7) -> DataFrame:
     """Categories each user is likely to click next: implicit-feedback ALS on click counts.
 
@@ -147,8 +141,9 @@ def predict_user_category_interest(actions: DataFrame, users: DataFrame, top_n:
     clicks are included, since repeat clicks are part of the interest.
     """
     signals = user_category_signals(actions)
-    user_ix = _dense_ids(signals, "user_id", "u")
-    cat_ix = _dense_ids(signals, "category_id", "c")
+    # ALS needs int ids; number users and categories densely on the executors
+    user_ix = dense_index(signals, "user_id", "u")
+    cat_ix = dense_index(signals, "category_id", "c")
     ratings = signals.join(user_ix, "user_id").join(cat_ix, "category_id")
     als = ALS(
         userCol="u",

@@ -3,7 +3,7 @@
 A window partitioned by the group key would put a whole group in one task,
 and one user or session can own a large share of the data.  Here the rows are
 range-partitioned on (key, order columns), which splits a hot key over many
-partitions; the assignment is frozen with a checkpoint.  Windows then run per
+partitions; the assignment is frozen by writing it to the checkpoint folder.  Windows then run per
 (key, partition), which is bounded, and the few boundaries are stitched from
 a summary with one row per (key, partition): how many rows of the key precede
 each partition, and which row of the key comes last before it.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sessionlens.runtime import checkpoint_root
+from sessionlens.runtime import materialize
 
 
 def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
@@ -25,12 +25,10 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str]
     null predecessors.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = (
-        df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    parted = materialize(
+        df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn("_part", F.spark_partition_id()),
+        "ordered",
     )
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
     summary = parted.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
@@ -57,3 +55,25 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str]
             for c in carry
         ],
     )
+
+
+def dense_index(df: DataFrame, col: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of ``col`` 1..N in ascending order, as int ``name``.
+
+    The values are range-partitioned, numbered within each partition, and
+    shifted by the sizes of the partitions before them (a table with one row
+    per partition), so no single task sees all values.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parted = materialize(
+        df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(n, col).withColumn("_part", F.spark_partition_id()),
+        "dense_index",
+    )
+    sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    local = parted.select(col, "_part", F.row_number().over(Window.partitionBy("_part").orderBy(col)).alias("_local"))
+    return local.join(F.broadcast(offsets), "_part").select(col, (F.col("_offset") + F.col("_local")).cast("int").alias(name))

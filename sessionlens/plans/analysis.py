@@ -37,7 +37,7 @@ from sessionlens.operators.sessions import (
 )
 from sessionlens.operators.products import category_action_counts
 from sessionlens.plans.tasks import load_criteria, runnable_tasks
-from sessionlens.runtime import checkpoint_root
+from sessionlens.runtime import BROADCAST_MAX_ROWS, fits_broadcast, materialize
 from sessionlens.schemas import ENRICHED_COLUMNS, USER_COLUMNS
 
 
@@ -170,6 +170,26 @@ def _task_dates(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     return runnable.withColumn("date", F.explode(F.transform(days, lambda d: d.cast("string"))))
 
 
+# Number of salt values used when the (task, date) table is too large to broadcast.
+DATE_SALTS = 64
+
+
+def join_on_date(partials: DataFrame, task_dates: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join (date, session) partials to (task, date) rows on the log date.
+
+    Dates are few, so a shuffle join on date alone would give each date to
+    one task.  The (task, date) side holds at most tasks x log days rows: when
+    a count proves it small it is broadcast; otherwise both sides get a salt
+    (partials by a hash of the session, task dates replicated once per salt)
+    and are joined on (date, salt).
+    """
+    if fits_broadcast(task_dates, max_broadcast_rows):
+        return partials.join(F.broadcast(task_dates), "date", "inner")
+    salted = partials.withColumn("_salt", F.pmod(F.xxhash64("session_id"), F.lit(DATE_SALTS)))
+    spread = task_dates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(DATE_SALTS - 1)).cast("array<bigint>")))
+    return salted.join(spread, ["date", "_salt"], "inner").drop("_salt")
+
+
 def _date_partials(actions: DataFrame) -> DataFrame:
     return session_partials(actions.withColumn("date", F.col("date").cast("string")), "date")
 
@@ -205,7 +225,7 @@ def _task_flags(
     task_dates = _task_dates(tasks, actions) if task_dates is None else task_dates
     crit_cols = [c for c in task_dates.columns if c not in ("task_id", "date")]
     covering = task_dates.select("task_id", "date", F.col("keywords").alias("_kw"), F.col("category_ids").alias("_cat"))
-    per_part = partials.join(covering, "date", "inner").select(
+    per_part = join_on_date(partials, covering).select(
         "task_id",
         "session_id",
         "user_id",
@@ -225,7 +245,9 @@ def _task_flags(
     )
     user_side = users.select("user_id", *USER_COLUMNS)
     crit = task_dates.select("task_id", *[F.col(c).alias("t_" + c) for c in crit_cols]).dropDuplicates(["task_id"])
-    joined = merged.join(user_side, "user_id", "inner").join(crit, "task_id", "inner")
+    # one row per runnable task: broadcast it when counted small, else let AQE split hot tasks
+    crit_side = F.broadcast(crit) if fits_broadcast(crit) else crit
+    joined = merged.join(user_side, "user_id", "inner").join(crit_side, "task_id", "inner")
     checks = column_predicates("t_")
     flags = {
         "age": checks["age"],
@@ -253,17 +275,19 @@ def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: Data
     Selection runs on flags (see ``_task_flags``); the keyword and category
     arrays are then merged only for the selected (task, session) pairs.
     """
-    checkpoint_root(actions.sparkSession)
     # The partials feed two passes (selection, then arrays); materialise them
     # once in the checkpoint folder instead of aggregating the log twice.
-    partials = _date_partials(actions).checkpoint(eager=True)
+    partials = materialize(_date_partials(actions), "task_partials")
     task_dates = _task_dates(tasks, actions)
     chosen = _task_flags(actions, users, tasks, partials, task_dates).where("passes")
-    pairs = chosen.select("task_id", "session_id").distinct()
+    # Only selected (task, session) pairs need arrays: expand them to the
+    # task's dates and fetch just those partials.
+    dates_side = task_dates.select("task_id", "date")
+    dates_side = F.broadcast(dates_side) if fits_broadcast(dates_side) else dates_side
+    needed = chosen.select("task_id", "session_id").distinct().join(dates_side, "task_id")
     arrays = (
         partials.select("date", "session_id", "keywords", "categories")
-        .join(task_dates.select("task_id", "date"), "date", "inner")
-        .join(pairs, ["task_id", "session_id"], "left_semi")
+        .join(needed, ["date", "session_id"], "inner")
         .groupBy("task_id", "session_id")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("keywords")))).alias("search_keywords"),
@@ -362,8 +386,7 @@ def run_task_report(actions: DataFrame, users: DataFrame, tasks: DataFrame, task
     as a Parquet table under ``out_dir/selected``.
     """
     criteria = load_criteria(tasks, task_id)
-    checkpoint_root(actions.sparkSession)
-    enriched = enriched_in_range(actions, users, criteria).checkpoint(eager=True)
+    enriched = materialize(enriched_in_range(actions, users, criteria), "task_profiles")
     counts = enriched.agg(
         F.count(F.lit(1)).alias("before"), F.count_if(criteria.predicate()).alias("after")
     ).first()
@@ -380,18 +403,20 @@ def run_task_report(actions: DataFrame, users: DataFrame, tasks: DataFrame, task
 
 
 def run_all_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame, out_dir: str) -> str:
-    """Run every stored task; write results partitioned by task id and a report of rejected tasks.
+    """Run every stored task; write results keyed by task id and a report of rejected tasks.
 
-    Returns the folder of the results table (``out_dir/selected``); rejected
-    tasks and their reasons go to ``out_dir/rejected``.
+    Returns the folder of the results table (``out_dir/selected``), sorted by
+    ``task_id`` within each file so readers of one task skip the other row
+    groups; rejected tasks and their reasons go to ``out_dir/rejected``.
+    Sorting within partitions, rather than partitioning the output folder by
+    task, keeps the file count independent of the number of tasks.
     """
     task_rejections(tasks).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
     path = os.path.join(out_dir, "selected")
     (
         session_analysis_all_tasks(actions, users, tasks)
+        .sortWithinPartitions("task_id", "session_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("task_id")
         .parquet(path)
     )
     return path

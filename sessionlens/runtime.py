@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,26 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:") :]
     return os.path.join(root, "sessionlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root and read it back.
+
+    Like ``checkpoint()`` this cuts the lineage and freezes non-deterministic
+    values (such as a partition assignment), so a lost executor never forces a
+    recomputation that could differ; as a columnar table it is cheaper to
+    write and read than serialised rows.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+# Largest table, in rows, that a job broadcasts after counting it.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Count at most ``max_rows + 1`` rows of a small side to prove it can be broadcast."""
+    return df.limit(max_rows + 1).count() <= max_rows

@@ -63,3 +63,12 @@ def test_keyword_category_pairs_large_and_small_sessions(spark):
     for s in range(30):
         want[(f"k{s % 3}", s % 4)] = want.get((f"k{s % 3}", s % 4), 0) + 1
     assert got == want
+
+
+def test_dense_index(spark):
+    from sessionlens.operators.sequence import dense_index
+
+    values = [10_000_000_000 + 7 * i for i in range(500)] * 2 + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = {r["v"]: r["ix"] for r in dense_index(df, "v", "ix", partitions=7).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(set(x for x in values if x is not None)))}

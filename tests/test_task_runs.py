@@ -39,3 +39,12 @@ def test_all_tasks_run_reports_rejections(spark, data_root):
     assert (1, "missing_date") in rejected and (16, "invalid_params") in rejected and (21, "repeated_id") in rejected
     written = {r["task_id"] for r in spark.read.parquet(path).select("task_id").distinct().collect()}
     assert not written & {t for t, _ in rejected}
+
+
+def test_salted_date_join_matches_broadcast(spark, data_root):
+    actions, _, tasks, _ = _tables(spark, data_root)
+    partials = analysis._date_partials(actions).select("date", "session_id", "steps")
+    task_dates = analysis._task_dates(tasks, actions).select("task_id", "date")
+    broadcast = sorted(analysis.join_on_date(partials, task_dates).collect())
+    salted = sorted(analysis.join_on_date(partials, task_dates, max_broadcast_rows=0).select(*broadcast[0].__fields__).collect())
+    assert broadcast == salted and len(broadcast) > 0
