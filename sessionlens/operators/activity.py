@@ -110,7 +110,7 @@ def session_funnel(actions: DataFrame) -> DataFrame:
         *[F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("sessions")) for s in FUNNEL_STAGES]
     )
     return totals.select(F.col("all").alias("_all"), F.inline(stages)).select(
-        "stage", "sessions", (F.col("sessions") / F.col("_all")).alias("share")
+        "stage", "sessions", F.try_divide(F.col("sessions"), F.col("_all")).cast("double").alias("share")
     )
 
 

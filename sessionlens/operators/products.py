@@ -52,7 +52,7 @@ def order_to_pay_conversion(actions: DataFrame) -> DataFrame:
             F.count_if(F.col("tag") == "p").alias("pay_count"),
         )
     )
-    ratio = F.when(F.col("order_count") > 0, F.col("pay_count") / F.col("order_count"))
+    ratio = F.when(F.col("order_count") > 0, F.try_divide(F.col("pay_count"), F.col("order_count")))
     return counts.select("product_id", "order_count", "pay_count", ratio.cast("double").alias("pay_ratio"))
 
 

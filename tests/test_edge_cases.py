@@ -190,3 +190,36 @@ def test_result_ignores_partitioning(spark, actions, users):
     total = filter_date_range(actions, START, END).count()
     steps = aggregate_sessions(filter_date_range(actions, START, END)).agg(F.sum("step_length")).first()[0]
     assert steps == total
+
+
+def test_reports_on_an_empty_log(spark):
+    from sessionlens.operators import activity, keywords, products, quality
+    from sessionlens.operators import paths as path_ops
+
+    empty = spark.createDataFrame([], schemas.ACTIONS)
+    for op in (
+        activity.action_kind_counts,
+        activity.daily_active_users,
+        activity.city_action_counts,
+        activity.hourly_action_counts,
+        activity.user_activity_summary,
+        activity.session_stat_summary,
+        activity.late_action_report,
+        activity.daily_new_users,
+        keywords.keyword_search_counts,
+        keywords.keyword_variant_groups,
+        keywords.keyword_category_pairs,
+        keywords.top_sessions_by_steps,
+        keywords.approx_daily_users,
+        keywords.approx_visit_length_quantiles,
+        products.category_action_counts,
+        products.order_to_pay_conversion,
+        products.product_pair_co_orders,
+        quality.dedupe_actions,
+        quality.quarantine_bad_actions,
+        path_ops.page_transitions,
+        path_ops.user_session_gaps,
+    ):
+        op(empty).collect()
+    funnel = {r["stage"]: (r["sessions"], r["share"]) for r in activity.session_funnel(empty).collect()}
+    assert funnel["all"] == (0, None)
