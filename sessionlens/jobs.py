@@ -22,9 +22,10 @@ from sessionlens.runtime import new_output_dir
 from sessionlens.sources import ingest, tables
 from sessionlens.streaming import actions as stream_actions
 
-# The stored task the task-driven jobs run by default: a six-day range with
-# an age range, an occupation, sex and keywords, so four criteria are active.
-EXAMPLE_TASK_ID = 14
+# The stored task the task-driven jobs run by default: an eight-day range
+# with an age range and four occupations, plus an empty sex ([""]) and an
+# empty city list ([]), which both mean "no filter".
+EXAMPLE_TASK_ID = 7
 
 # Example criteria for the single-filter jobs.  They include a zero category,
 # a zero-padded id that must not match, and text values with accents and CJK.

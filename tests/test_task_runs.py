@@ -48,3 +48,28 @@ def test_salted_date_join_matches_broadcast(spark, data_root):
     broadcast = sorted(analysis.join_on_date(partials, task_dates).collect())
     salted = sorted(analysis.join_on_date(partials, task_dates, max_broadcast_rows=0).select(*broadcast[0].__fields__).collect())
     assert broadcast == salted and len(broadcast) > 0
+
+
+def test_export_round_trip(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from sessionlens.operators import export
+    from sessionlens.operators.sessions import aggregate_sessions, enrich_sessions
+
+    actions, users, _, _ = _tables(spark, data_root)
+    enriched = enrich_sessions(aggregate_sessions(actions), users)
+    clean = enriched.where(
+        ~F.exists("search_keywords", lambda k: k.rlike("[|=,]") | (k == "null"))
+        & F.col("visit_length").isNotNull()
+        & F.col("age").isNotNull()
+        & ~F.coalesce(F.col("professional"), F.lit("null")).rlike("[|=]|^null$")
+        & ~F.coalesce(F.col("city"), F.lit("null")).rlike("[|=]|^null$")
+        & ~F.coalesce(F.col("sex"), F.lit("null")).rlike("[|=]|^null$")
+        & F.col("professional").isNotNull() & F.col("city").isNotNull() & F.col("sex").isNotNull()
+    )
+    out = tempfile.mkdtemp(prefix="export-")
+    export.write_session_lines(export.render_sessions(clean), out)
+    back = export.unpack_sessions(spark.read.text(out).withColumnRenamed("value", "line"))
+    expected = clean.drop("user_id")
+    assert clean.count() > 0
+    assert sorted(back.collect()) == sorted(expected.select(*back.columns).collect())
