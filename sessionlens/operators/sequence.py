@@ -18,16 +18,23 @@ from pyspark.sql.window import Window
 from sessionlens.runtime import materialize
 
 
+def _range_parted(df: DataFrame, cols, partitions: int | None) -> DataFrame:
+    """Range-partition on ``cols``.  Without an explicit count, AQE may merge
+    adjacent small partitions (order is kept); large ones, such as the
+    pieces of a hot key, stay apart."""
+    if partitions:
+        return df.repartitionByRange(partitions, *cols)
+    return df.repartitionByRange(*cols)
+
+
 def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``position`` (1-based within ``key`` in ``order``) and ``prev_<c>`` for each carry column.
 
     ``order`` must make rows of a key distinct; the first row of a key gets
     null predecessors.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = materialize(
-        df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn("_part", F.spark_partition_id()),
+        _range_parted(df, [F.col(key), *[F.col(c) for c in order]], partitions).withColumn("_part", F.spark_partition_id()),
         "ordered",
     )
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
@@ -64,12 +71,8 @@ def dense_index(df: DataFrame, col: str, name: str, partitions: int | None = Non
     shifted by the sizes of the partitions before them (a table with one row
     per partition), so no single task sees all values.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = materialize(
-        df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(n, col).withColumn("_part", F.spark_partition_id()),
-        "dense_index",
-    )
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    parted = materialize(_range_parted(values, [F.col(col)], partitions).withColumn("_part", F.spark_partition_id()), "dense_index")
     sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
