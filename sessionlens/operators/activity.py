@@ -132,15 +132,16 @@ def session_stat_summary(actions: DataFrame) -> DataFrame:
 def late_action_report(actions: DataFrame) -> DataFrame:
     """Rows whose log date differs from the UTC day of their action time."""
     action_date = utc_day(parse_action_time("action_time"))
+    log_day = F.try_to_date(F.col("date").cast("string"), "yyyy-MM-dd")
     return (
-        actions.select("date", "session_id", action_date.alias("action_date"))
-        .where(F.col("action_date").isNotNull() & (F.col("action_date") != F.to_date("date")))
+        actions.select("date", "session_id", action_date.alias("action_date"), log_day.alias("_log_day"))
+        .where(F.col("action_date").isNotNull() & (F.col("action_date") != F.col("_log_day")))
         .groupBy("date", "action_date")
         .agg(F.count(F.lit(1)).alias("rows"), _distinct("session_id").alias("sessions"))
         .select(
             "date",
             "action_date",
-            F.datediff(F.to_date("date"), F.col("action_date")).alias("days_late"),
+            F.datediff(F.try_to_date(F.col("date").cast("string"), "yyyy-MM-dd"), F.col("action_date")).alias("days_late"),
             "rows",
             "sessions",
         )

@@ -54,16 +54,32 @@ def write_session_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
-def _field(segments: Column, key: str) -> Column:
-    """Value of the first segment ``key=value`` (trailing ``=`` ignored); null if none.
+def _segments(text: Column) -> Column:
+    """The ``|``-separated segments of a line as (key, value) pairs.
 
-    Segments such as ``age=`` or ``age=3=4`` do not count, and ``null`` reads
-    as a missing value.
+    A segment counts only when it splits on ``=`` (trailing ``=`` ignored)
+    into exactly a key and a non-empty value; otherwise its value is ``""``.
+    Each segment is parsed once, and fields are then picked by plain key
+    equality.
     """
-    pattern = f"^{key}=([^=]+)=*$"
-    hit = F.get(F.filter(segments, lambda s: s.rlike(pattern)), 0)
-    value = F.regexp_extract(hit, pattern, 1)
-    return F.when(hit.isNotNull() & (value != "null"), value)
+    return F.transform(
+        F.split(text, r"\|"),
+        lambda s: F.struct(
+            F.substring_index(s, "=", 1).alias("k"),
+            F.regexp_extract(s, "^[^=]*=([^=]+)=*$", 1).alias("v"),
+        ),
+    )
+
+
+def _hit(pairs: Column, key: str) -> Column:
+    """Value of the first valid segment for ``key``, or null."""
+    return F.get(F.filter(pairs, lambda p: (p["k"] == key) & (p["v"] != "")), 0)["v"]
+
+
+def _field(pairs: Column, key: str) -> Column:
+    """A field's value; a missing field or the text ``null`` reads as null."""
+    value = _hit(pairs, key)
+    return F.when(value != "null", value)
 
 
 def _integer(text: Column, type_name: str) -> Column:
@@ -79,17 +95,15 @@ def unpack_sessions(lines: DataFrame) -> DataFrame:
     the start time must parse, else they are null.
     """
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    segs = F.split(text, r"\|")
-    with_segments = lines.select(segs.alias("_s"))
+    with_segments = lines.select(_segments(text).alias("_s"))
 
     def f(key: str) -> Column:
         return _field(F.col("_s"), key)
 
     def tokens(key: str) -> Column:
-        raw = f(key)
-        hit_present = F.get(F.filter(F.col("_s"), lambda s: s.rlike(f"^{key}=([^=]+)=*$")), 0).isNotNull()
-        toks = F.filter(F.split(raw, ","), lambda t: t != "")
-        return F.when(hit_present, toks).otherwise(F.array().cast("array<string>"))
+        present = _hit(F.col("_s"), key).isNotNull()
+        toks = F.filter(F.split(f(key), ","), lambda t: t != "")
+        return F.when(present, toks).otherwise(F.array().cast("array<string>"))
 
     keywords = tokens("searchKeywords")
     cat_tokens = tokens("clickCategoryIds")

@@ -152,7 +152,7 @@ def sessions_by_profile_segment(selected: DataFrame) -> DataFrame:
 # -- every runnable task in one job -------------------------------------------
 
 
-def _task_dates(tasks: DataFrame, actions: DataFrame) -> DataFrame:
+def _task_dates(tasks: DataFrame, dated: DataFrame) -> DataFrame:
     """(task, log date) for every date of each runnable task's range that the log can hold.
 
     Ranges are clipped to the log's first and last date (one small
@@ -161,7 +161,7 @@ def _task_dates(tasks: DataFrame, actions: DataFrame) -> DataFrame:
     equi-join on date.
     """
     runnable = runnable_tasks(tasks).where(F.col("reason").isNull()).drop("reason", "valid")
-    span = actions.agg(F.min(F.col("date").cast("string")).alias("lo"), F.max(F.col("date").cast("string")).alias("hi")).first()
+    span = dated.agg(F.min(F.col("date").cast("string")).alias("lo"), F.max(F.col("date").cast("string")).alias("hi")).first()
     if span is None or span["lo"] is None:
         return runnable.withColumn("date", F.lit(None).cast("string")).limit(0)
     start = F.greatest(F.to_date("start_date"), F.to_date(F.lit(span["lo"])))
@@ -278,7 +278,7 @@ def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: Data
     # The partials feed two passes (selection, then arrays); materialise them
     # once in the checkpoint folder instead of aggregating the log twice.
     partials = materialize(_date_partials(actions), "task_partials")
-    task_dates = _task_dates(tasks, actions)
+    task_dates = _task_dates(tasks, partials)
     chosen = _task_flags(actions, users, tasks, partials, task_dates).where("passes")
     # Only selected (task, session) pairs need arrays: expand them to the
     # task's dates and fetch just those partials.
