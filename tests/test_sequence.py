@@ -72,3 +72,21 @@ def test_dense_index(spark):
     df = spark.createDataFrame([(v,) for v in values], "v long")
     got = {r["v"]: r["ix"] for r in dense_index(df, "v", "ix", partitions=7).collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted(set(x for x in values if x is not None)))}
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    from sessionlens import schemas
+    from sessionlens.operators.identity import user_identity_clusters
+
+    # made-up log: users 1..300 chained through shared sessions, plus a loner and a pair
+    rows = []
+    for u in range(1, 300):
+        for who in (u, u + 1):
+            rows.append(("2026-05-04", who, f"chain{u}", 1, "2026-05-04 1:00:00", None, None, None, None, None, None, None, None))
+    rows.append(("2026-05-04", 1000, "alone", 1, "2026-05-04 1:00:00", None, None, None, None, None, None, None, None))
+    rows += [("2026-05-04", u, "pair", 1, "2026-05-04 1:00:00", None, None, None, None, None, None, None, None) for u in (2001, 2000)]
+    actions = spark.createDataFrame(rows, schemas.ACTIONS)
+    got = {r["user_id"]: (r["cluster_id"], r["cluster_size"]) for r in user_identity_clusters(actions, max_rounds=16).collect()}
+    assert all(got[u] == (1, 300) for u in range(1, 301))
+    assert got[1000] == (1000, 1)
+    assert got[2000] == got[2001] == (2000, 2)
