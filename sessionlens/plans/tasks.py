@@ -115,7 +115,7 @@ def load_criteria(tasks: DataFrame, task_id: int) -> Criteria:
     Raises TaskNotFound for an unknown id and ValueError for unreadable
     parameters, a missing or malformed date, or a non-integer age pair.
     """
-    found = lookup_task(tasks, task_id)
+    found = tasks.where(F.col("task_id") == F.lit(task_id))
     row = decode_task_params(found).orderBy(F.col("valid").desc()).first()
     if row is None:
         raise TaskNotFound(f"no task with id {task_id}")
@@ -133,7 +133,7 @@ def criteria_from_json(spark, params: str) -> Criteria:
 
     Dates are not required here; the age pair is validated.
     """
-    one = spark.createDataFrame([(0, params)], "task_id bigint, task_param string")
+    one = spark.range(1).select(F.lit(0).cast("bigint").alias("task_id"), F.lit(params).cast("string").alias("task_param"))
     row = decode_task_params(one).first()
     crit = _criteria_from_row(row, "parameter object")
     crit.age_active()
