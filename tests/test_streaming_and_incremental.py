@@ -99,3 +99,26 @@ def test_incremental_profiles(spark, data_root):
     incremental.update_partials(actions, dates[len(dates) // 2 :][::-1], store)
     incremental.update_partials(actions, early[:3], store)  # a re-run changes nothing
     assert rows(incremental.session_profiles(spark, store)) == rows(aggregate_sessions(actions))
+
+
+def test_watermark_closes_hours_and_drops_late_rows(spark):
+    from sessionlens import schemas
+
+    def rows(*times):
+        return [("2026-05-04", 1, "s", 1, f"2026-05-04 {t}", None, None, None, None, None, None, None, None) for t in times]
+
+    # made-up arrivals: the second file brings rows for an hour that has already closed
+    staged = tempfile.mkdtemp(prefix="wm-staged-")
+    first = os.path.join(staged, "first")
+    second = os.path.join(staged, "second")
+    spark.createDataFrame(rows("10:05:00", "10:10:00", "11:05:00", "13:10:00"), schemas.ACTIONS).coalesce(1).write.parquet(first)
+    spark.createDataFrame(rows("9:30:00", "10:20:00", "15:20:00"), schemas.ACTIONS).coalesce(1).write.parquet(second)
+    folder = tempfile.mkdtemp(prefix="wm-in-")
+    out = tempfile.mkdtemp(prefix="wm-out-")
+    for i, part in enumerate((first, second)):
+        f = next(x for x in os.listdir(part) if x.endswith(".parquet"))
+        shutil.copy(os.path.join(part, f), os.path.join(folder, f"part-{i}.parquet"))
+        streams.stream_windowed_counts_with_watermark(spark, folder, out, delay="2 hours", max_files_per_trigger=1)
+    got = {r["hour_start"].hour: r["actions"] for r in streams.windowed_counts_result(spark, out).collect()}
+    assert got.get(10) == 2  # closed before the late 10:20 row arrived, which is dropped
+    assert 9 not in got  # a row older than the watermark opens no hour
