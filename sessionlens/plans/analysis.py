@@ -279,7 +279,13 @@ def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: Data
     # once in the checkpoint folder instead of aggregating the log twice.
     partials = materialize(_date_partials(actions), "task_partials")
     task_dates = _task_dates(tasks, partials)
-    chosen = _task_flags(actions, users, tasks, partials, task_dates).where("passes")
+    # selected (task, session) rows, without arrays; used twice below
+    chosen = materialize(
+        _task_flags(actions, users, tasks, partials, task_dates)
+        .where("passes")
+        .select("task_id", *[c for c in ENRICHED_COLUMNS if c not in ("search_keywords", "click_category_ids")]),
+        "task_selected",
+    )
     # Only selected (task, session) pairs need arrays: expand them to the
     # task's dates and fetch just those partials.
     dates_side = task_dates.select("task_id", "date")
