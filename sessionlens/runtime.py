@@ -9,6 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Where a local session without ``spark.checkpoint.dir`` keeps the folder
+# made for it (the core setting itself cannot change once a session runs).
+LOCAL_FOLDER_KEY = "sessionlens.local.checkpoint.dir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this session.
 
@@ -18,14 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     with its executor, so an unset setting is an error there.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get(LOCAL_FOLDER_KEY, None)
+        or sc.getCheckpointDir()
+    )
     if not path:
         if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder"
-            )
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         path = tempfile.mkdtemp(prefix="sessionlens-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.conf.set(LOCAL_FOLDER_KEY, path)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
