@@ -82,12 +82,10 @@ def keyword_category_pairs(actions: DataFrame) -> DataFrame:
     size = F.size("search_keywords") * F.size("click_category_ids")
     small = profiles.where((size > 0) & (size <= LARGE_SESSION_PAIRS))
     large = profiles.where(size > LARGE_SESSION_PAIRS)
-    spark = actions.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_keyword = [
         small.select(F.explode("search_keywords").alias("keyword"), "click_category_ids"),
         large.select("session_id", F.explode("search_keywords").alias("keyword"), "click_category_ids")
-        .repartition(n, "session_id", "keyword")
+        .repartition("session_id", "keyword")
         .drop("session_id"),
     ]
     pairs = per_keyword[0].unionByName(per_keyword[1]).select("keyword", F.explode("click_category_ids").alias("category_id"))
