@@ -468,7 +468,7 @@ def stream_task_matches(spark: SparkSession, tables_dir: str, task_id: int = EXA
     users = _users(spark, tables_dir)
     out = new_output_dir(spark, "stream_task_matches")
     stream_actions.stream_task_matches(spark, _stream_source(tables_dir), users, crit, out)
-    return stream_actions.task_matches_result(spark, out, users, crit)
+    return stream_actions.task_matches_result(spark, out)
 
 
 def stream_windowed_counts_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:

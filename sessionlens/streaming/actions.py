@@ -20,11 +20,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionlens import schemas
 from sessionlens.functions import action_kind, parse_action_time, utc_hour
-from sessionlens.operators.criteria import Criteria, filter_sessions
-from sessionlens.operators.sessions import enrich_sessions, merge_partials, session_partials
+from sessionlens.operators.criteria import Criteria
+from sessionlens.operators.sessions import merge_partials, session_partials
 from sessionlens.schemas import ENRICHED_COLUMNS, PROFILE_COLUMNS
 from sessionlens.sources.ingest import ACCEPTED_ACTIONS, QUARANTINE, split_actions
 
@@ -198,6 +199,10 @@ def hourly_action_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- session profiles and task matches --------------------------------------------------
 
+_CHANGES = T.StructType(
+    [*schemas.ENRICHED_SCHEMA.fields, T.StructField("matched", T.BooleanType()), T.StructField("batch_id", T.LongType())]
+)
+
 _PARTIALS = (
     "session_id string, user_id bigint, keywords array<string>, categories array<bigint>, "
     "first_ts timestamp, last_ts timestamp, steps bigint, batch_id bigint"
@@ -231,33 +236,25 @@ def stream_task_matches(
 ):
     """Sessions matching one task, kept current as rows arrive.
 
-    Each batch writes partial profiles of its in-range rows, then re-merges
-    the sessions it touched, joins them to the static user table and appends
-    their current match state to a ``changes`` log (one row per touched
-    session and profile row, with ``matched`` true or false).
+    The in-range rows feed a streaming aggregation per session, whose state
+    store holds each session's profile so far; in update mode every batch
+    sees only the sessions that changed.  Those are joined to the static user
+    table and appended to a ``changes`` log with their current ``matched``
+    flag (false too when the owner has no profile, so an earlier match is
+    withdrawn).  Writes are keyed by batch id, so a replayed batch replaces
+    its own output.
     """
     from sessionlens.operators.criteria import filter_date_range
+    from sessionlens.operators.sessions import aggregate_sessions
 
-    partials_path = os.path.join(out_dir, "partials")
     changes_path = os.path.join(out_dir, "changes")
     predicate = criteria.predicate()
+    user_side = users.select("user_id", "age", "professional", "city", "sex").withColumn("_known", F.lit(True))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        in_range = filter_date_range(batch, criteria.start_date, criteria.end_date)
-        (
-            session_partials(in_range)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(partials_path)
-        )
-        stored = spark.read.schema(_PARTIALS).parquet(partials_path)
-        touched = stored.where(F.col("batch_id") == batch_id).select("session_id").distinct()
-        current = merge_partials(stored.join(touched, "session_id", "left_semi").drop("batch_id"))
         (
-            enrich_sessions(current, users)
-            .select(*ENRICHED_COLUMNS, predicate.alias("matched"))
+            batch.join(user_side, "user_id", "left")
+            .select(*ENRICHED_COLUMNS, F.coalesce(F.col("_known") & predicate, F.lit(False)).alias("matched"))
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -266,13 +263,24 @@ def stream_task_matches(
         )
 
     stream = read_action_stream(spark, source, max_files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(write), os.path.join(out_dir, "_checkpoints", "partials"), once)
+    profiles = aggregate_sessions(filter_date_range(stream, criteria.start_date, criteria.end_date))
+    return _run(
+        profiles.writeStream.outputMode("update").foreachBatch(write),
+        os.path.join(out_dir, "_checkpoints", "profiles"),
+        once,
+    )
 
 
-def task_matches_result(spark: SparkSession, out_dir: str, users: DataFrame, criteria: Criteria) -> DataFrame:
-    """The current matching sessions: all partials merged, joined and filtered."""
-    partials = spark.read.schema(_PARTIALS).parquet(os.path.join(out_dir, "partials")).drop("batch_id")
-    return filter_sessions(enrich_sessions(merge_partials(partials), users), criteria)
+def task_match_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The log of match states: one set of rows per changed session and batch."""
+    return spark.read.schema(_CHANGES).parquet(os.path.join(out_dir, "changes"))
+
+
+def task_matches_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current matching sessions: each session's rows from its latest batch that match."""
+    changes = task_match_changes(spark, out_dir)
+    latest = changes.groupBy("session_id").agg(F.max("batch_id").alias("batch_id"))
+    return changes.join(latest, ["session_id", "batch_id"]).where("matched").select(*ENRICHED_COLUMNS)
 
 
 # -- event-time windows with a watermark ------------------------------------------------

@@ -122,3 +122,20 @@ def test_watermark_closes_hours_and_drops_late_rows(spark):
     got = {r["hour_start"].hour: r["actions"] for r in streams.windowed_counts_result(spark, out).collect()}
     assert got.get(10) == 2  # closed before the late 10:20 row arrived, which is dropped
     assert 9 not in got  # a row older than the watermark opens no hour
+
+
+def test_stream_task_matches_match_batch(spark, source_files):
+    from sessionlens.plans import analysis
+    from sessionlens.plans.tasks import load_criteria
+
+    src, files = source_files
+    d = os.path.dirname(src)
+    users = tables.read_users(spark, os.path.join(d, "user_profiles.parquet"))
+    for task_id in (7, 12, 22):
+        crit = load_criteria(tables.read_tasks(spark, os.path.join(d, "tasks.parquet")), task_id)
+        out = run_in_two_parts(
+            lambda f, o: streams.stream_task_matches(spark, f, users, crit, o, max_files_per_trigger=3), files
+        )
+        expected = analysis.session_analysis(tables.read_actions(spark, src), users, crit)
+        assert rows(streams.task_matches_result(spark, out)) == rows(expected)
+        assert streams.task_match_changes(spark, out).select("batch_id").distinct().count() >= 2
