@@ -226,6 +226,12 @@ def sessions_by_profile_segment(spark: SparkSession, tables_dir: str, task_id: i
     return analysis.sessions_by_profile_segment(selected)
 
 
+def session_length_distribution(spark: SparkSession, tables_dir: str, task_id: int = EXAMPLE_TASK_ID) -> DataFrame:
+    crit = task_plans.load_criteria(_tasks(spark, tables_dir), task_id)
+    selected = analysis.session_analysis(_actions(spark, tables_dir), _users(spark, tables_dir), crit)
+    return analysis.session_length_distribution(selected)
+
+
 # -- activity, keywords, products --------------------------------------------------
 
 

@@ -426,3 +426,64 @@ def run_all_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame, out_di
         .parquet(path)
     )
     return path
+
+
+# -- length distribution of selected sessions ---------------------------------------
+
+# Visit-length ranges in seconds and step-count ranges, as (label, low, high)
+# with inclusive bounds; None means unbounded.
+VISIT_LENGTH_RANGES = [
+    ("1s_3s", 1, 3),
+    ("4s_6s", 4, 6),
+    ("7s_9s", 7, 9),
+    ("10s_30s", 10, 30),
+    ("30s_60s", 31, 60),
+    ("1m_3m", 61, 180),
+    ("3m_10m", 181, 600),
+    ("10m_30m", 601, 1800),
+    ("30m", 1801, None),
+]
+STEP_LENGTH_RANGES = [
+    ("1_3", 1, 3),
+    ("4_6", 4, 6),
+    ("7_9", 7, 9),
+    ("10_30", 10, 30),
+    ("30_60", 31, 60),
+    ("60", 61, None),
+]
+
+
+def _in_range(col: str, low: int, high: int | None):
+    c = F.col(col)
+    return (c >= low) if high is None else c.between(low, high)
+
+
+def session_length_distribution(selected: DataFrame) -> DataFrame:
+    """Share of selected sessions in each visit-length and step-count range.
+
+    One aggregation counts every range at once; sessions with a duration of
+    0 seconds (one action time) or none fall in no visit-length range, so the
+    visit-length shares need not add up to 1.
+    """
+    measures = [("visit_length", VISIT_LENGTH_RANGES), ("step_length", STEP_LENGTH_RANGES)]
+    aggs = [F.count(F.lit(1)).alias("_all")]
+    for col, ranges in measures:
+        aggs += [F.count_if(_in_range(col, lo, hi)).alias(f"{col}:{label}") for label, lo, hi in ranges]
+    counts = selected.agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(col).alias("measure"),
+            F.lit(label).alias("bucket"),
+            F.lit(i + 1).alias("bucket_order"),
+            F.col(f"`{col}:{label}`").alias("sessions"),
+        )
+        for col, ranges in measures
+        for i, (label, _, _) in enumerate(ranges)
+    ]
+    return counts.select("_all", F.inline(F.array(*entries))).select(
+        "measure",
+        "bucket",
+        "bucket_order",
+        "sessions",
+        F.try_divide(F.col("sessions"), F.col("_all")).cast("double").alias("share"),
+    )
