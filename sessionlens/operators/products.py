@@ -121,8 +121,14 @@ def product_click_counts(actions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def products_never_clicked(actions: DataFrame, products: DataFrame) -> DataFrame:
-    """Catalog products that no action row clicked (an anti join)."""
-    clicked = actions.where(F.col("click_product_id").isNotNull()).select(
-        F.col("click_product_id").alias("product_id")
+    """Catalog products that no action row clicked (an anti join).
+
+    The clicked ids are deduplicated first, with map-side partial
+    aggregation, so a heavily clicked product crosses the shuffle once per task.
+    """
+    clicked = (
+        actions.where(F.col("click_product_id").isNotNull())
+        .select(F.col("click_product_id").alias("product_id"))
+        .distinct()
     )
     return products.join(clicked, "product_id", "left_anti").select("product_id", "product_name")
