@@ -232,6 +232,10 @@ def session_length_distribution(spark: SparkSession, tables_dir: str, task_id: i
     return analysis.session_length_distribution(selected)
 
 
+def session_length_distribution_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.session_length_distribution_by_task(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir))
+
+
 # -- activity, keywords, products --------------------------------------------------
 
 

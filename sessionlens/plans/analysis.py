@@ -458,6 +458,49 @@ def _in_range(col: str, low: int, high: int | None):
     return (c >= low) if high is None else c.between(low, high)
 
 
+def _length_counts(measures):
+    aggs = [F.count(F.lit(1)).alias("_all")]
+    for col, ranges in measures:
+        aggs += [F.count_if(_in_range(col, lo, hi)).alias(f"{col}:{label}") for label, lo, hi in ranges]
+    return aggs
+
+
+def _length_entries(measures):
+    return F.array(
+        *[
+            F.struct(
+                F.lit(col).alias("measure"),
+                F.lit(label).alias("bucket"),
+                F.lit(i + 1).alias("bucket_order"),
+                F.col(f"`{col}:{label}`").alias("sessions"),
+            )
+            for col, ranges in measures
+            for i, (label, _, _) in enumerate(ranges)
+        ]
+    )
+
+
+_MEASURES = [("visit_length", VISIT_LENGTH_RANGES), ("step_length", STEP_LENGTH_RANGES)]
+
+
+def session_length_distribution_by_task(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The length distribution of every runnable task's selected sessions, in one job.
+
+    Built on the flag-based all-tasks plan: one aggregation per task over its
+    selected (task, session) rows.  Tasks selecting nothing do not appear.
+    """
+    selected = _task_flags(actions, users, tasks).where("passes")
+    counts = selected.groupBy("task_id").agg(*_length_counts(_MEASURES))
+    return counts.select("task_id", "_all", F.inline(_length_entries(_MEASURES))).select(
+        "task_id",
+        "measure",
+        "bucket",
+        "bucket_order",
+        "sessions",
+        F.try_divide(F.col("sessions"), F.col("_all")).cast("double").alias("share"),
+    )
+
+
 def session_length_distribution(selected: DataFrame) -> DataFrame:
     """Share of selected sessions in each visit-length and step-count range.
 
@@ -465,22 +508,8 @@ def session_length_distribution(selected: DataFrame) -> DataFrame:
     0 seconds (one action time) or none fall in no visit-length range, so the
     visit-length shares need not add up to 1.
     """
-    measures = [("visit_length", VISIT_LENGTH_RANGES), ("step_length", STEP_LENGTH_RANGES)]
-    aggs = [F.count(F.lit(1)).alias("_all")]
-    for col, ranges in measures:
-        aggs += [F.count_if(_in_range(col, lo, hi)).alias(f"{col}:{label}") for label, lo, hi in ranges]
-    counts = selected.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(col).alias("measure"),
-            F.lit(label).alias("bucket"),
-            F.lit(i + 1).alias("bucket_order"),
-            F.col(f"`{col}:{label}`").alias("sessions"),
-        )
-        for col, ranges in measures
-        for i, (label, _, _) in enumerate(ranges)
-    ]
-    return counts.select("_all", F.inline(F.array(*entries))).select(
+    counts = selected.agg(*_length_counts(_MEASURES))
+    return counts.select("_all", F.inline(_length_entries(_MEASURES))).select(
         "measure",
         "bucket",
         "bucket_order",
