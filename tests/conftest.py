@@ -33,3 +33,11 @@ def data_root() -> str:
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
+
+
+def tables_folder(data_root: str, name: str) -> str:
+    """A test-data folder by name; tests needing one that is absent are skipped."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path

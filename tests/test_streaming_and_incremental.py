@@ -14,6 +14,7 @@ from sessionlens.operators.sessions import aggregate_sessions
 from sessionlens.plans import incremental
 from sessionlens.sources import ingest, tables
 from sessionlens.streaming import actions as streams
+from tests.conftest import tables_folder
 
 
 def rows(df):
@@ -82,7 +83,7 @@ def test_stream_ingest_matches_batch(spark, source_files):
 
 
 def test_ingest_rerun_replaces(spark, data_root):
-    src = os.path.join(data_root, "odd", "visit_actions.parquet")
+    src = os.path.join(tables_folder(data_root, "odd"), "visit_actions.parquet")
     out = tempfile.mkdtemp(prefix="ingest-")
     first = rows(ingest.ingest_visit_actions(spark, src, out))
     again = rows(ingest.ingest_visit_actions(spark, src, out))
@@ -90,7 +91,7 @@ def test_ingest_rerun_replaces(spark, data_root):
 
 
 def test_incremental_profiles(spark, data_root):
-    actions = tables.read_actions(spark, os.path.join(data_root, "odd", "visit_actions.parquet"))
+    actions = tables.read_actions(spark, os.path.join(tables_folder(data_root, "odd"), "visit_actions.parquet"))
     dates = sorted(r["date"] for r in actions.select("date").distinct().collect())
     store = tempfile.mkdtemp(prefix="profiles-")
     early = dates[: len(dates) // 2]
