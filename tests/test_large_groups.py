@@ -1,4 +1,4 @@
-"""Positions and predecessors within groups, including one group that dominates the data."""
+"""Operators stay exact when one group, session or chain is far larger than the rest."""
 
 from __future__ import annotations
 
