@@ -28,6 +28,10 @@ def test_session_analysis_plan(spark, data_root):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     # user criteria reach the user scan, below the join
     assert "GreaterThanOrEqual(age,22)" in plan and "EqualTo(sex,male)" in plan
+    # one shuffle (the session aggregation, after its partial aggregation); users broadcast
+    assert plan.count("Exchange hashpartitioning(session_id") == 1
+    assert plan.count("Exchange ") == 1 + plan.count("BroadcastExchange ")
+    assert plan.count("BroadcastExchange ") == 1
 
 
 def test_partition_pruning(spark, data_root):
