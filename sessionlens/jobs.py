@@ -424,7 +424,7 @@ def incremental_session_profiles(spark: SparkSession, tables_dir: str, out_dir:
     for run in runs:
         if run:
             incremental.update_partials(actions, run, out)
-    return incremental.session_profiles(spark, out)
+    return incremental.publish_profiles(spark, out)
 
 
 # -- streaming -------------------------------------------------------------------------
@@ -470,7 +470,7 @@ def stream_hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_session_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_session_profiles")
     stream_actions.stream_session_profiles(spark, _stream_source(tables_dir), out)
-    return stream_actions.session_profiles_result(spark, out)
+    return stream_actions.publish_session_profiles(spark, out)
 
 
 def stream_task_matches(spark: SparkSession, tables_dir: str, task_id: int = EXAMPLE_TASK_ID) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators.sessions import merge_partials, session_partials
-from sessionlens.schemas import PROFILE_COLUMNS
+from sessionlens.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 
 PARTIALS_SCHEMA = (
     "session_id string, user_id bigint, keywords array<string>, categories array<bigint>, "
@@ -52,3 +52,10 @@ def touched_profiles(spark: SparkSession, store_dir: str, dates: list[str]) -> D
     partials = read_partials(spark, store_dir)
     touched = partials.where(F.col("date").isin(list(dates))).select("session_id").distinct()
     return merge_partials(partials.join(touched, "session_id", "left_semi").drop("date")).select(*PROFILE_COLUMNS)
+
+
+def publish_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Write the current profile table, keyed by session id, to ``store_dir/profiles`` and return it."""
+    path = os.path.join(store_dir, "profiles")
+    session_profiles(spark, store_dir).sortWithinPartitions("session_id").write.mode("overwrite").parquet(path)
+    return spark.read.schema(PROFILE_SCHEMA).parquet(path)

@@ -88,3 +88,6 @@ ENRICHED_SCHEMA = T.StructType(
         T.StructField("sex", T.StringType()),
     ]
 )
+
+# A session profile on its own, without the owner's profile fields.
+PROFILE_SCHEMA = T.StructType([f for f in ENRICHED_SCHEMA.fields if f.name in PROFILE_COLUMNS])

@@ -221,10 +221,18 @@ def stream_session_profiles(spark: SparkSession, source: str, out_dir: str, max_
 
 
 def session_profiles_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current profiles: all stored partials merged per session."""
     partials = spark.read.schema(_PARTIALS).parquet(os.path.join(out_dir, "partials")).drop("batch_id")
     return merge_partials(partials).select(*PROFILE_COLUMNS)
 
 
+def publish_session_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the current profiles as a table keyed by session id (``out_dir/profiles``) and return it."""
+    path = os.path.join(out_dir, "profiles")
+    session_profiles_result(spark, out_dir).sortWithinPartitions("session_id").write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.PROFILE_SCHEMA).parquet(path)
+
+
 def stream_task_matches(
     spark: SparkSession,
     source: str,
