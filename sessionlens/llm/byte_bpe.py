@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # A single space before a visible character always starts a new piece.
 _STRETCH = re.compile(r"(?= \S)")
-_CACHED = 300_000
+_CACHED = 500_000
 _CACHED_LENGTH = 40
 _NONE = 1 << 62
 
@@ -68,27 +68,24 @@ class ByteBpe:
         for node in range(size - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
-        def update(position: int, right: int) -> None:
-            rank = pairs.get((ids[position], ids[right])) if right < n else None
-            node = size + position
-            tree[node] = _NONE if rank is None else rank << 32 | position
-            while node > 1:
-                low = min(tree[node], tree[node ^ 1])
-                node >>= 1
-                if tree[node] == low:
-                    break
-                tree[node] = low
-
         while tree[1] != _NONE:
             rank, i = tree[1] >> 32, tree[1] & 0xFFFFFFFF
             gone = after[i]
-            right = after[gone]
-            ids[i], after[i] = rank, right
-            before[right] = i
-            update(gone, n)
-            update(i, right)
-            if before[i] >= 0:
-                update(before[i], i)
+            right, left = after[gone], before[i]
+            ids[i], after[i], before[right] = rank, right, i
+            changed = [(gone, None), (i, pairs.get((rank, ids[right])) if right < n else None)]
+            if left >= 0:
+                changed.append((left, pairs.get((ids[left], rank))))
+            for position, rank in changed:
+                node = size + position
+                low = _NONE if rank is None else rank << 32 | position
+                while tree[node] != low:
+                    tree[node] = low
+                    if node == 1:
+                        break
+                    beside = tree[node ^ 1]
+                    node >>= 1
+                    low = low if low < beside else beside
         out, i = [], 0
         while i < n:
             out.append(ids[i])

@@ -108,7 +108,8 @@ def judge_documents(df: DataFrame, keep: list[str], host: str = "source", text:
     alike; an empty table gives an empty result.
     """
     counts = materialize(text_counts(df.select(*keep, F.col(host).alias("_host"), F.col(text).alias("_text")), "_text"), "text_counts")
-    verdicts = host_verdicts(counts, "_host")
+    # as a table of known size, Spark can send it to the rows instead of dealing the rows out by host
+    verdicts = materialize(host_verdicts(counts, "_host"), "host_verdicts")
     base_failed = F.expr(f"({RULES['short']}) OR ({RULES['repetitive']})")
     return (
         counts.join(verdicts, F.col("_host").eqNullSafe(F.col("host")))

@@ -69,10 +69,11 @@ def mixing_plan(sized: DataFrame, budget_share: float = 1.5, max_epochs: float =
         crossing.select("source", F.shiftleft("piece", KEY_BITS - RANGE_BITS) - 1, "rest", "before")
     )
     last = steps.groupBy("source").agg(F.min_by("mix_key", F.struct(F.abs(F.col("reached") - F.col("rest")), "mix_key")).alias("last_key"))
-    return (
-        targets.alias("t").join(last.alias("r"), same_source, "left")
-        .select("t.source", "source_size", "target", "whole", F.coalesce("last_key", F.lit(-1)).alias("last_key"))
+    plan = targets.alias("t").join(last.alias("r"), same_source, "left").select(
+        "t.source", "source_size", "target", "whole", F.coalesce("last_key", F.lit(-1)).alias("last_key")
     )
+    # as a table of known size, Spark can send it to the rows instead of dealing the rows out by source
+    return materialize(plan, "mixing_plan")
 
 
 def mix_key(df: DataFrame, seed: int, key: str, text: str) -> Column:
