@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
+from collections.abc import Collection
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,9 +28,9 @@ from sessionlens.llm.python_map import map_text
 FOLDS, HELD_OUT_FOLD = 3, 1
 THRESHOLD = 0.7
 # Most labelled rows used for fitting, by label.
-TRAINING_ROWS = {1: 2500, 0: 5000}
+TRAINING_ROWS = {1: 1500, 0: 3000}
 MAX_VOTERS = 300
-MAX_FEATURES = 1500
+MAX_FEATURES = 1000
 # A sign of abuse is this much likelier in toxic texts (as log odds), and surely so (in standard errors).
 MIN_ODDS = 3.5
 MIN_BEGINNING_ODDS = 4.5
@@ -98,7 +100,7 @@ def _fit_linear(x: np.ndarray, target: np.ndarray, ridge: float = 0.3, rounds: i
     return weights
 
 
-def fit_signs(rows: list[tuple[int, set[str]]], prior: float) -> tuple[dict[str, float], float]:
+def fit_signs(rows: list[tuple[int, Collection[str]]], prior: float) -> tuple[dict[str, float], float]:
     """Feature weights and bias of the classifier, from (label, signs) of distinct texts.
 
     Without rows of both labels the insult lexicon alone decides.
@@ -106,8 +108,9 @@ def fit_signs(rows: list[tuple[int, set[str]]], prior: float) -> tuple[dict[str,
     y = np.array([label for label, _ in rows])
     if not len(y) or y.min() == y.max():
         return dict.fromkeys(INSULTS, 5.0), -3.0
-    features = [{f for sign in found for f in _features(sign)} for _, found in rows]
-    seen = [Counter(f for label, own in zip(y, features) if label == value for f in own) for value in (0, 1)]
+    seen = {0: Counter(), 1: Counter()}
+    for label, found in rows:
+        seen[label].update({f for sign in found for f in _features(sign)})
     totals = np.bincount(y, minlength=2)
     strength = {}
     for feature in seen[1]:
@@ -119,8 +122,8 @@ def fit_signs(rows: list[tuple[int, set[str]]], prior: float) -> tuple[dict[str,
     ranked = sorted(strength, key=lambda f: (-strength[f], f))[:MAX_FEATURES]
     column = {f: i for i, f in enumerate(ranked)}
     x = np.zeros((len(y), len(ranked)))
-    for i, own in enumerate(features):
-        x[i, [column[f] for f in own if f in column]] = 1
+    for i, (_, found) in enumerate(rows):
+        x[i, [column[f] for sign in found for f in _features(sign) if f in column]] = 1
     votes = np.column_stack([x[:, :MAX_VOTERS], y == 1, y == 0])
     weights = _fit_linear(x, label_model(votes, y, min(max(prior, 0.01), 0.99)))
     return {f: float(w) for f, w in zip(ranked, weights)}, float(weights[-1])
@@ -130,9 +133,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     """Fit the classifier to a bounded sample of labelled documents."""
     sample, counts = training_sample(docs, labels, "toxic", TRAINING_ROWS, FOLDS, HELD_OUT_FOLD)
     found = map_text(sample, ["doc_id", "label"], "text", lambda text: (sorted(signs(text)),), "signs array<string>")
-    rows = {tuple(row["signs"]): row["label"] for row in found.orderBy("doc_id").toLocalIterator()}
+    # equal texts count once, and each word is held once
+    rows = {tuple(map(sys.intern, row["signs"])): row["label"] for row in found.orderBy("doc_id").toLocalIterator()}
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
-    return fit_signs([(label, set(own)) for own, label in rows.items()], share)
+    return fit_signs([(label, own) for own, label in rows.items()], share)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
