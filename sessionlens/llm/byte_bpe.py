@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # A single space before a visible character always starts a new piece.
 _STRETCH = re.compile(r"(?= \S)")
-_CACHED = 500_000
+_CACHED = 350_000
 _CACHED_LENGTH = 40
 _NONE = 1 << 62
 
