@@ -65,4 +65,5 @@ def utc_hour(ts: Column) -> Column:
 
 def utc_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a timestamp in UTC, hour zero-padded."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=F.unix_seconds(ts))).cast("string")

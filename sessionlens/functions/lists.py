@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[0-9]+$"
+_INTEGER = r"^-?[0-9]+$"
 
 
 def split_tokens(text: Column) -> Column:
@@ -24,7 +24,7 @@ def id_list(text: str | Column) -> Column:
     dropped, and an id repeated within one list is kept once.
     """
     t = F.col(text) if isinstance(text, str) else text
-    trimmed = F.transform(F.split(t, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    trimmed = F.transform(F.split(t, ","), lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
     digits = F.filter(trimmed, lambda x: x.rlike(_INTEGER))
     ids = F.transform(digits, lambda x: x.try_cast("bigint"))
     return F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))

@@ -182,6 +182,7 @@ def session_analysis(spark: SparkSession, tables_dir: str, task_id: int = EXAMPL
     out = out_dir or new_output_dir(spark, "session_analysis")
     report = analysis.run_task_report(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir), task_id, out)
     print(f"task {task_id}: {report.sessions_before} joined sessions in range, {report.sessions_after} selected")
+    report.preview.show(20, truncate=False)
     return spark.read.schema(ENRICHED_SCHEMA).parquet(report.selected_path)
 
 

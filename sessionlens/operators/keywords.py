@@ -36,7 +36,9 @@ def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
 
 def approx_keyword_sessions(actions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct sessions per keyword, from an HLL sketch per keyword."""
-    return _searches(actions).groupBy("keyword").agg(distinct_estimate("session_id", lg_k).alias("sessions_estimate"))
+    # sketches skip empty text, so ids get a prefix
+    searches = _searches(actions).withColumn("session", F.concat(F.lit("s"), "session_id"))
+    return searches.groupBy("keyword").agg(distinct_estimate("session", lg_k).alias("sessions_estimate"))
 
 
 def approx_top_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
@@ -63,33 +65,16 @@ def keyword_variant_groups(actions: DataFrame) -> DataFrame:
     )
 
 
-# Sessions whose keyword x category product exceeds this many pairs are
-# spread over tasks before their pairs are generated.
-LARGE_SESSION_PAIRS = 10000
-
-
 def keyword_category_pairs(actions: DataFrame) -> DataFrame:
     """Sessions in which a keyword was searched and a category clicked.
 
-    Each session profile holds its distinct keywords and categories.  For an
-    ordinary session both explodes run inside the profile row's task and the
-    partial aggregation right after folds the pairs before the shuffle.  A
-    session with a very large product (a bot) is first exploded by keyword and
-    spread over tasks by (session, keyword), so its pairs are generated in
-    parallel rather than in one task.
+    The distinct keywords and categories of a session meet in a join, which
+    Spark splits over tasks when one session has very many.
     """
-    profiles = aggregate_sessions(actions).select("session_id", "search_keywords", "click_category_ids")
-    size = F.size("search_keywords") * F.size("click_category_ids")
-    small = profiles.where((size > 0) & (size <= LARGE_SESSION_PAIRS))
-    large = profiles.where(size > LARGE_SESSION_PAIRS)
-    per_keyword = [
-        small.select(F.explode("search_keywords").alias("keyword"), "click_category_ids"),
-        large.select("session_id", F.explode("search_keywords").alias("keyword"), "click_category_ids")
-        .repartition("session_id", "keyword")
-        .drop("session_id"),
-    ]
-    pairs = per_keyword[0].unionByName(per_keyword[1]).select("keyword", F.explode("click_category_ids").alias("category_id"))
-    return pairs.groupBy("keyword", "category_id").agg(F.count(F.lit(1)).alias("sessions"))
+    profiles = aggregate_sessions(actions)
+    keywords = profiles.select("session_id", F.explode("search_keywords").alias("keyword"))
+    categories = profiles.select("session_id", F.explode("click_category_ids").alias("category_id"))
+    return keywords.join(categories, "session_id").groupBy("keyword", "category_id").agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def top_sessions_by_steps(actions: DataFrame, k: int = 20) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.functions.json_text import json_object
 from sessionlens.functions import id_list
 
 
@@ -86,18 +87,17 @@ def product_status(extend_info: Column) -> Column:
     Accepts the number or the string form; any other value, a non-object,
     non-JSON text or null gives null.
     """
-    v = F.try_parse_json(extend_info)
+    v = json_object(extend_info)
     node = F.variant_get(v, "$.product_status", "variant")
     kind = F.schema_of_variant(node)
     as_text = F.try_variant_get(node, "$", "string")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
     numeric = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|DOUBLE|FLOAT)$")
-    num_val = F.try_variant_get(node, "$", "decimal(20,6)")
+    num_val = F.try_variant_get(node, "$", "double")
     status = (
         F.when(numeric & num_val.isin(0, 1), num_val.cast("int"))
         .when((kind == "STRING") & as_text.isin("0", "1"), as_text.cast("int"))
     )
-    return F.when(is_object, status)
+    return status
 
 
 def decode_products(products: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sessionlens.functions.json_text import json_object
 from sessionlens.functions.lists import split_tokens
 from sessionlens.operators.criteria import Criteria, integer_text, real_date_text
 
@@ -47,10 +48,10 @@ def _raw_params(tasks: DataFrame) -> DataFrame:
     Built in stages (parse once, extract each key's node once, then derive
     values) so each JSON text is parsed a single time per row.
     """
-    parsed = tasks.select("task_id", "task_param", F.try_parse_json(F.col("task_param")).alias("_v"))
+    parsed = tasks.select("task_id", "task_param", json_object(F.col("task_param")).alias("_v"))
     nodes = parsed.select(
         "task_id",
-        (F.col("task_param").isNotNull() & F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))).alias("is_object"),
+        F.col("_v").isNotNull().alias("is_object"),
         *[_param_node(F.col("_v"), key).alias(f"_{name}") for key, name in PARAM_KEYS.items()],
     )
     typed = nodes.select(
@@ -63,7 +64,8 @@ def _raw_params(tasks: DataFrame) -> DataFrame:
     cols = [F.col("task_id"), F.col("is_object")]
     for name in PARAM_KEYS.values():
         kind, arr = F.col(f"{name}__kind"), F.col(f"{name}__arr")
-        string_array = (kind == "ARRAY<STRING>") | ((kind == "ARRAY<VOID>") & (F.size(arr) == 0))
+        all_given = ~F.exists(arr, lambda x: x.isNull())
+        string_array = ((kind == "ARRAY<STRING>") & all_given) | ((kind == "ARRAY<VOID>") & (F.size(arr) == 0))
         cols += [
             F.col(f"{name}__node").isNotNull().alias(f"{name}__present"),
             (F.col(f"{name}__node").isNull() | string_array).alias(f"{name}__ok"),
