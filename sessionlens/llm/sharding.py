@@ -76,11 +76,14 @@ def shard_rows(df: DataFrame, key: str, shards: int, seed: int = 29, cells: int
 
     The order is random but the same in each run for the same rows.  Rows that
     agree in every column change places freely, as nobody can tell them apart.
-    An empty table stays empty.
+    An empty table stays empty; columns that are named shard or slot already
+    are replaced.
     """
     spark = df.sparkSession
-    everything = [df[c] for c in df.columns]
-    cell = F.pmod(random_key(seed, df[key], *everything), F.lit(cells)).cast("int")
+    columns = [c for c in df.columns if c not in ("shard", "slot")]
+    everything = [F.col("row")[c] for c in columns]
+    df = df.select(F.struct(*columns).alias("row"))
+    cell = F.pmod(random_key(seed, F.col("row")[key], *everything), F.lit(cells)).cast("int")
     counts = dict(df.groupBy(cell.alias("cell")).count().collect())
     matrix = exchange_counts([counts.get(c, 0) for c in range(cells)], shards, seed)
     ends = [(c, [sum(row[: s + 1]) for s in range(shards)]) for c, row in enumerate(matrix)]
@@ -90,7 +93,7 @@ def shard_rows(df: DataFrame, key: str, shards: int, seed: int = 29, cells: int
     shard = F.size(F.filter("shard_ends", lambda end: end < F.col("shard_place")))
     order = random_key(seed + 2, *everything)
     exchanged = materialize(
-        dealt.select(*everything, shard.alias("shard"), order.alias("shard_order"), F.pmod(F.shiftright(order, 50), F.lit(blocks)).alias("shard_block")),
+        dealt.select("row", shard.alias("shard"), order.alias("shard_order"), F.pmod(F.shiftright(order, 50), F.lit(blocks)).alias("shard_block")),
         "shards",
     )
     sizes = exchanged.groupBy("shard", "shard_block").agg(F.count(F.lit(1)).alias("n"))
@@ -99,7 +102,7 @@ def shard_rows(df: DataFrame, key: str, shards: int, seed: int = 29, cells: int
     place = F.row_number().over(Window.partitionBy("shard", "shard_block").orderBy("shard_order"))
     return (
         exchanged.withColumn("shard_place", place).join(offsets, ["shard", "shard_block"])
-        .select(*df.columns, "shard", (F.col("shard_offset") + F.col("shard_place") - 1).alias("slot"))
+        .select("row.*", "shard", (F.col("shard_offset") + F.col("shard_place") - 1).alias("slot"))
     )
 
 

@@ -114,6 +114,6 @@ def taken_words(df: DataFrame, **columns) -> DataFrame:
 def mixed_documents(df: DataFrame, seed: int = 17, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The rows of ``df``, each as many times as the mix takes it.  Only the small plan is joined, so texts aren't shuffled."""
     plan = mixing_plan(mix_sizes(df, seed, key, source, text))
-    keyed = df.withColumn("mix_key", mix_key(df, seed, key, text)).alias("d")
-    joined = keyed.join(plan.alias("p"), F.col(f"d.{source}").eqNullSafe(F.col("p.source")))
-    return joined.select(*[F.col(f"d.`{c}`") for c in df.columns], F.explode(F.array_repeat(F.lit(1), copies().cast("int"))).alias("mix_copy")).drop("mix_copy")
+    keyed = df.select(F.struct(*df.columns).alias("row"), df[source].alias("source"), mix_key(df, seed, key, text).alias("mix_key")).alias("d")
+    joined = keyed.join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+    return joined.select("row", F.explode(F.array_repeat(F.lit(1), copies().cast("int")))).select("row.*")
