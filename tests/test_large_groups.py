@@ -86,7 +86,7 @@ def test_identity_clusters_on_a_long_chain(spark):
     rows.append(("2026-05-04", 1000, "alone", 1, "2026-05-04 1:00:00", None, None, None, None, None, None, None, None))
     rows += [("2026-05-04", u, "pair", 1, "2026-05-04 1:00:00", None, None, None, None, None, None, None, None) for u in (2001, 2000)]
     actions = spark.createDataFrame(rows, schemas.ACTIONS)
-    got = {r["user_id"]: (r["cluster_id"], r["cluster_size"]) for r in user_identity_clusters(actions, max_rounds=16).collect()}
+    got = {r["user_id"]: (r["cluster_id"], r["cluster_size"]) for r in user_identity_clusters(actions).collect()}
     assert all(got[u] == (1, 300) for u in range(1, 301))
     assert got[1000] == (1000, 1)
     assert got[2000] == got[2001] == (2000, 2)
