@@ -8,8 +8,8 @@ thus stands once in the group of its parent, so a wrapper grows with the
 variety of a host's pages, not with their number or length.
 
 The wrapper then says which slots hold the article: those in an article
-element, or else all that are not navigation, boilerplate by name, mostly links,
-or the same on every page.  Partial wrappers are merged per host in two steps,
+element, or else, on pages without one, all that are not navigation, boilerplate
+by name, mostly links, or the same on every page.  Partial wrappers are merged per host in two steps,
 so no task reads all pages of a host.
 """
 
@@ -52,6 +52,7 @@ _BOILERPLATE_NAMES = re.compile(
 )
 _ARTICLE_NAMES = re.compile(r"(?:^|[ .])(?:articlebody|main)(?:$|[ .])")
 _LINKS = 0.6
+OR_ELSE = "|"
 
 
 def texts_by_path(source: str):
@@ -96,8 +97,8 @@ def texts_by_path(source: str):
 
 
 def new_node() -> dict:
-    """A tag of a wrapper: how often it occurs, in how many parents, its text (None, a constant, or True for a slot), and its groups of tags."""
-    return {"n": 0, "in": 0, "text": None, "chars": 0, "links": 0, "kids": {}, "groups": []}
+    """A tag of a wrapper: how often it occurs, in how many parents and pages, its text (None, a constant, or True for a slot), and its groups of tags."""
+    return {"n": 0, "in": 0, "pages": 1, "text": None, "chars": 0, "links": 0, "kids": {}, "groups": []}
 
 
 def _enter(node: dict, key: str, last: int) -> int:
@@ -151,7 +152,7 @@ def page_wrapper(source: str) -> dict:
 
 def align(a: dict, b: dict) -> dict:
     """Align wrapper ``b`` with ``a``, in place: the expression that both match."""
-    for count in ("n", "in", "chars", "links"):
+    for count in ("n", "in", "pages", "chars", "links"):
         a[count] += b[count]
     _unify(a, b["text"])
     last = -1
@@ -197,7 +198,12 @@ def _boilerplate(key: str, in_article: bool) -> bool:
 
 
 def article_paths(wrapper: dict) -> list[str]:
-    """Paths of the slots and texts that make up the article."""
+    """Paths of the slots and texts that make up the article, in lists parted by ``OR_ELSE``.
+
+    A host's pages may follow several templates, so each page takes the first
+    list of which it has an element: the article elements, then the slots, then
+    texts that only some pages have.
+    """
 
     def roots(node: dict, path: tuple) -> list[tuple]:
         out = []
@@ -212,21 +218,23 @@ def article_paths(wrapper: dict) -> list[str]:
                 out += roots(kid, (*path, key))
         return out
 
-    def kept(node: dict, path: tuple, sure: bool, slots: bool) -> list[str]:
+    def kept(node: dict, path: tuple, sure: bool, frame: int) -> list[str]:
+        # a text that is the same on at least ``frame`` pages belongs to the frame
         out = []
-        constant = slots and node["text"] not in (None, True)
+        constant = node["text"] not in (None, True) and node["pages"] >= frame
         if node["text"] is not None and (sure or not (constant or node["links"] > _LINKS * node["chars"])):
             out.append("/".join(path))
         for key, kid in node["kids"].items():
             mostly_links = _total(kid, "links") > _LINKS * max(_total(kid, "chars"), 1)
             if not _boilerplate(key, sure) and (sure or not mostly_links):
-                out += kept(kid, (*path, key), sure, slots)
+                out += kept(kid, (*path, key), sure, frame)
         return out
 
-    found = roots(wrapper, ())
-    if found:
-        return [p for path, node in found for p in kept(node, path, True, False)]
-    return kept(wrapper, (), False, _has_slot(wrapper))
+    pages = wrapper["pages"]
+    articles = [p for path, node in roots(wrapper, ()) for p in kept(node, path, True, pages + 1)]
+    frames = (2, max(pages, 2)) if _has_slot(wrapper) else (pages + 1,)
+    lists = [articles, *(kept(wrapper, (), False, frame) for frame in frames)]
+    return [p for paths in lists if paths for p in (OR_ELSE, *paths)][1:]
 
 
 def host_of(url: Column) -> Column:
@@ -268,8 +276,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 def main_text(source: str, paths: str) -> str:
     """The texts at the article's paths, in page order, joined by one space."""
-    wanted = set(paths.split("\n"))
-    return " ".join(text for path, text, _ in texts_by_path(source) if text is not None and "/".join(path) in wanted)
+    blocks = [("/".join(path), text) for path, text, _ in texts_by_path(source)]
+    for wanted in paths.split(f"\n{OR_ELSE}\n"):
+        wanted = set(wanted.split("\n"))
+        if any(path in wanted for path, _ in blocks):
+            return " ".join(text for path, text in blocks if text is not None and path in wanted)
+    return ""
 
 
 def extract_main_text(pages: DataFrame, keep: list[str]) -> DataFrame:

@@ -169,6 +169,25 @@ def test_wrappers_align_pages_and_leave_the_frame_out():
     assert page_wrappers.main_text(pages[2], "\n".join(page_wrappers.article_paths(wrapper))) == "T2 one bold2 A & B2 z"
 
 
+def host_texts(pages):
+    wrapper = page_wrappers.page_wrapper(pages[0])
+    for other in pages[1:]:
+        wrapper = page_wrappers.align(wrapper, page_wrappers.page_wrapper(other))
+    paths = "\n".join(page_wrappers.article_paths(wrapper))
+    return [page_wrappers.main_text(page, paths) for page in pages]
+
+
+def test_every_template_of_a_host_keeps_its_text():
+    frame = "<body><nav>Home</nav>{}<div>Same everywhere</div></body>"
+    articles = [frame.format(f"<article><p>story {i}</p></article>") for i in range(3)]
+    plain = [frame.format(f"<div class=content><h2>Note {i}</h2><p>body {i}</p></div>") for i in range(2)]
+    single = [frame.format("<section><p>only one</p></section>")]
+    copies = [frame.format("<div class=print><p>printed twice</p></div>")] * 2
+    empty = [frame.format("<article><p></p></article>")]
+    want = ["story 0", "story 1", "story 2", "Note 0 body 0", "Note 1 body 1", "only one", "printed twice", "printed twice", ""]
+    assert host_texts(articles + plain + single + copies + empty) == want
+
+
 def test_classifiers_hold_on_unseen_rows(spark):
     rng = random.Random(8)
     texts, marks = [], []
