@@ -50,6 +50,13 @@ _BOILERPLATE_NAMES = re.compile(
     r"footer|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promos?|recommended|related|replies|respond|"
     r"search|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|subscription|toolbar|widgets?)(?:$|[-_ .])"
 )
+# Names of texts beside the article, however long; the other boilerplate names may also stand on a layout around it.
+_BESIDE_NAMES = re.compile(
+    r"(?:^|[-_ .])(?:ads?|adverts?|advertisements?|adsense|comments?|commentlist|consent|cookies?|disqus|gdpr|login|modal|newsletter|notices?|popup|"
+    r"promos?|recommended|related|replies|respond|signup|sponsor(?:ed)?|subscribe|subscription)(?:$|[-_ .])"
+)
+# Names that say what a layout has, not what the element is: has-sidebar, comments-open.
+_STATES = re.compile(r"(?<![^ .])(?:(?:has|with|no|without)-[^ .]+|[^ .]+-(?:open|closed))(?![^ .])")
 _ARTICLE_NAMES = re.compile(r"(?:^|[ .])(?:articlebody|main)(?:$|[ .])")
 _LINKS = 0.6
 OR_ELSE = "|"
@@ -190,35 +197,72 @@ def _has_slot(node: dict) -> bool:
     return node["text"] is True or any(map(_has_slot, node["kids"].values()))
 
 
+def _names(key: str) -> str:
+    return _STATES.sub("", key.partition(".")[2]).replace(".", " ")
+
+
 def _boilerplate(key: str, in_article: bool) -> bool:
-    tag, _, names = key.partition(".")
+    tag = key.partition(".")[0]
     if tag in _BOILERPLATE_TAGS or (tag == "header" and not in_article):
         return True
-    return tag not in ("html", "body", "main") and bool(_BOILERPLATE_NAMES.search(names.replace(".", " ")))
+    return tag not in ("html", "body", "main") and bool(_BOILERPLATE_NAMES.search(_names(key)))
+
+
+def _beside(key: str, in_article: bool) -> bool:
+    """Whether a boilerplate element can't be a layout around the article; a form around a whole page can."""
+    tag = key.partition(".")[0]
+    return tag != "form" and (tag in _BOILERPLATE_TAGS or (tag == "header" and not in_article)) or bool(_BESIDE_NAMES.search(_names(key)))
+
+
+def _main(key: str) -> bool:
+    tag, _, names = key.partition(".")
+    return tag == "main" or bool(_ARTICLE_NAMES.search(names))
+
+
+def _holds_main(key: str, node: dict) -> bool:
+    """Whether the main element is somewhere in an element; a menu or footer has none, whatever its parts are called."""
+    if key.partition(".")[0] in (_BOILERPLATE_TAGS | {"header"}) - {"form"}:
+        return False
+    return any((_main(name) and not _boilerplate(name, False)) or _holds_main(name, kid) for name, kid in node["kids"].items())
+
+
+def _weight(node: dict, in_article: bool) -> int:
+    """Length of the texts that differ between pages, without links and what is surely beside the article."""
+    own = node["chars"] - node["links"] if node["text"] is True or node["pages"] == 1 else 0
+    return own + sum(_weight(kid, in_article) for key, kid in node["kids"].items() if not _beside(key, in_article))
 
 
 def article_paths(wrapper: dict) -> list[str]:
     """Paths of the slots and texts that make up the article, in lists parted by ``OR_ELSE``.
 
     A host's pages may follow several templates, so each page takes the first
-    list of which it has an element: the article elements, then the slots, then
-    texts that only some pages have.
+    list of which it has an element: the article elements, then those in a
+    layout with a boilerplate name, then the slots, then texts that only some
+    pages have.  An element with a boilerplate name is a layout if it holds the
+    main element or most of the text.
     """
 
-    def roots(node: dict, path: tuple) -> list[tuple]:
+    def layout(key: str, kid: dict, around: dict, sure: bool, by_page: bool) -> bool:
+        if _holds_main(key, kid):
+            return True
+        own, whole = _weight(kid, sure), _weight(around, sure)
+        if by_page:
+            own, whole = own / kid["pages"], whole / around["pages"]
+        return not _beside(key, sure) and 2 * own > whole
+
+    def roots(node: dict, path: tuple, layouts: bool) -> list[tuple]:
         out = []
         for key, kid in node["kids"].items():
-            if _boilerplate(key, False):
+            if _boilerplate(key, False) and not (layout(key, kid, wrapper, False, True) if layouts else _holds_main(key, kid)):
                 continue
-            tag, _, names = key.partition(".")
-            if tag in ("article", "main") or _ARTICLE_NAMES.search(names):
-                inner = roots(kid, (*path, key)) if tag == "main" else []
+            if key.partition(".")[0] == "article" or _main(key):
+                inner = roots(kid, (*path, key), layouts) if key.partition(".")[0] == "main" else []
                 out += inner or [((*path, key), kid)]
             else:
-                out += roots(kid, (*path, key))
+                out += roots(kid, (*path, key), layouts)
         return out
 
-    def kept(node: dict, path: tuple, sure: bool, frame: int) -> list[str]:
+    def kept(node: dict, path: tuple, around: dict, sure: bool, frame: int, by_page: bool = False) -> list[str]:
         # a text that is the same on at least ``frame`` pages belongs to the frame
         out = []
         constant = node["text"] not in (None, True) and node["pages"] >= frame
@@ -226,14 +270,14 @@ def article_paths(wrapper: dict) -> list[str]:
             out.append("/".join(path))
         for key, kid in node["kids"].items():
             mostly_links = _total(kid, "links") > _LINKS * max(_total(kid, "chars"), 1)
-            if not _boilerplate(key, sure) and (sure or not mostly_links):
-                out += kept(kid, (*path, key), sure, frame)
+            if (sure or not mostly_links) and (not _boilerplate(key, sure) or layout(key, kid, around, sure, by_page)):
+                out += kept(kid, (*path, key), around, sure, frame, by_page)
         return out
 
     pages = wrapper["pages"]
-    articles = [p for path, node in roots(wrapper, ()) for p in kept(node, path, True, pages + 1)]
-    frames = (2, max(pages, 2)) if _has_slot(wrapper) else (pages + 1,)
-    lists = [articles, *(kept(wrapper, (), False, frame) for frame in frames)]
+    lists = [[p for path, node in roots(wrapper, (), layouts) for p in kept(node, path, node, True, pages + 1)] for layouts in (False, True)]
+    some, all_pages = (2, max(pages, 2)) if _has_slot(wrapper) else (pages + 1, pages + 1)
+    lists += [kept(wrapper, (), wrapper, False, some), kept(wrapper, (), wrapper, False, all_pages, True)]
     return [p for paths in lists if paths for p in (OR_ELSE, *paths)][1:]
 
 

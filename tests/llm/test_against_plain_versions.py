@@ -188,6 +188,27 @@ def test_every_template_of_a_host_keeps_its_text():
     assert host_texts(articles + plain + single + copies + empty) == want
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='content-sidebar-wrap'><main><p>{0}</p></main>{1}</div>",
+        "<div class='layout has-sidebar'><article><p>{0}</p></article>{1}</div>",
+        "<div class='content-sidebar-wrap'><article><p>{0}</p></article>{1}</div>",
+        "<main><div class='content-sidebar-wrap'><article><p>{0}</p></article>{1}</div></main>",
+        "<article><div class='share-frame'><p>{0}</p></div></article>{1}",
+        "<form id=page><div class='page-header-fixed'><div class=text><p>{0}</p></div>{1}</div></form>",
+        "<header class=top><ul class=main><li>Menu</ul></header><div id=main class='sidebar-left'><p>{0}</p>{1}</div>",
+        "<div class=text><p>{0}</p></div>{1}",
+    ],
+)
+def test_a_layout_named_after_boilerplate_keeps_its_article(layout):
+    beside = "<div class=sidebar><p>aside {0}</p></div><div class=comments><article><p>{1}</p></article></div>"
+    stories = [f"story {i} goes on for a while" for i in range(3)]
+    pages = ["<body>" + layout.format(story, beside.format(i, f"long reply {i} " * 20)) + "</body>" for i, story in enumerate(stories)]
+    assert host_texts(pages) == stories
+    assert host_texts(pages[:1]) == stories[:1]
+
+
 def test_classifiers_hold_on_unseen_rows(spark):
     rng = random.Random(8)
     texts, marks = [], []
