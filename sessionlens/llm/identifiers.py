@@ -3,15 +3,18 @@
 The rules find e-mail addresses, IP addresses, card and phone numbers.  These
 seeds teach lexical patterns: how an identifier is written, digit for digit, and
 which word stands before or after it.  Other strings near digits and @ signs
-that could be identifiers, but that the rules missed (two numbers in a row that
-run into one, for instance), share such patterns.  Spark scores the graph of
-patterns and strings in rounds: a pattern is as good as the share of its
-strings that are identifiers, a string as good as its best pattern.  Strings
-that end above the threshold are identifiers too.
+that could be identifiers, but that the rules missed (national phone numbers,
+addresses with "(at)", two numbers in a row that run into one), share such
+patterns.  Spark scores the graph of patterns and strings in rounds: a pattern
+is as good as the share of its strings that are identifiers, a string as good
+as its best pattern.  A word alone is a pattern too; it is held against all
+numbers and addresses that stand beside it, so that "call" counts and "the"
+does not.  Strings that end above the threshold are identifiers too.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +27,8 @@ KINDS = ("email", "ip", "card", "phone")
 THRESHOLD = 0.75
 ROUNDS = 3
 MAX_TOKENS = 4
+# Strings without a label that a pattern is held to have besides its own: a lone word needs more seeds than a form.
+FORM_DOUBT, WORD_DOUBT = 1, 2
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -31,6 +36,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOSE_PHONE = re.compile(r"[+(]?[0-9][ ().0-9-]+[0-9]")
+_LOOSE_EMAIL = re.compile(r"(?<![^\s<(\[\"':;,])[^\s@<>()\[\]\"':;,]{1,64}(?:@| ?[(\[] ?at ?[)\]] ?)[^\W_](?:[\w.-]{0,250}[^\W_])?", re.I)
+_IPV6 = re.compile(r"[0-9A-Fa-f:]{2,39}")
+_AT = re.compile(r"[(\[] ?at ?[)\]]", re.I)
+_GAP = re.compile(r"\s[().-]?\s?")
 _MARK = re.compile(r"[0-9@]")
 _SPACE = re.compile(r"\s")
 
@@ -88,6 +97,15 @@ def patterns(text: str, start: int, stop: int) -> list[str]:
     return [form, *(f"{w[0].lower()} {rough}" for w in [before[-1:]] if w), *(f"{rough} {w[0].lower()}" for w in [after[:1]] if w)]
 
 
+def words_beside(text: str, start: int, stop: int) -> list[str]:
+    """The words right before and after a string as patterns of their own; none where another number stands, as the string may be a part."""
+    before, after = text[max(0, start - 40) : start].split()[-1:], text[stop : stop + 40].split()[:1]
+    words = [w.strip("\"'<>()[]{},;:.!?").lower() for w in (*before, *after)]
+    if any(_MARK.search(w) for w in words):
+        return []
+    return [p for p, w in zip([f"{w} _" for w in words[: len(before)]] + [f"_ {w}" for w in words[len(before) :]], words) if w]
+
+
 def _tokens(text: str) -> list[tuple[int, int]]:
     """Tokens with a digit or an @ sign; only the text around such characters is looked at."""
     out, done = [], 0
@@ -100,39 +118,64 @@ def _tokens(text: str) -> list[tuple[int, int]]:
     return out
 
 
-def guesses(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Up to four tokens in a row that could be an identifier, outside of the known ones."""
-    out = []
+def _ipv6(value: str) -> bool:
+    try:
+        return value.count(":") > 1 and ipaddress.ip_address(value).version == 6
+    except ValueError:
+        return False
+
+
+def guesses(text: str, known: list[tuple[str, int, int]]) -> tuple[list[tuple[str, int, int]], list[tuple[int, int]]]:
+    """Strings that could be an identifier, outside of the known ones: up to four tokens in a row, and addresses.
+
+    A phone number within a country may be shorter than the rules ask for.
+    Also all free tokens, which show what else stands beside a word.
+    """
     taken = sorted((a, b) for _, a, b in known)
-    free, at = [], 0
-    for start, stop in _tokens(text):
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        if at == len(taken) or taken[at][0] >= stop:
-            free.append((start, stop))
-    for i, (start, stop) in enumerate(free):
+
+    def outside(spans):
+        at = 0
+        for start, stop in spans:
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if at == len(taken) or taken[at][0] >= stop:
+                yield start, stop
+
+    free = list(outside(_tokens(text)))
+    digits = [sum(map(text[a:b].count, "0123456789")) for a, b in free]
+    out = [("email", a, b) for a, b in outside(m.span() for m in _LOOSE_EMAIL.finditer(text))] if "@" in text or _AT.search(text) else []
+    for i, (start, _) in enumerate(free):
         for j in range(i, min(i + MAX_TOKENS, len(free))):
-            if j > i and free[j][0] != free[j - 1][1] + 1:
+            if not digits[j] or (j > i and not _GAP.fullmatch(text, free[j - 1][1], free[j][0])):
                 break
             value = text[start : free[j][1]]
-            if len(value) > 60:
-                break
             a, b = start + len(value) - len(value.lstrip("\"'<[{,;:")), start + len(value.rstrip("\"'>]},;:.!?"))
             value = text[a:b]
             for kind, written in (("ip", _IP), ("card", _CARD), ("phone", _LOOSE_PHONE)):
-                if written.fullmatch(value) and _valid(kind, value):
+                if written.fullmatch(value) and (_valid(kind, value) or (kind == "phone" and 7 <= len(_digits(value)) <= 15)):
                     out.append((kind, a, b))
-    return out
+            if i == j and _IPV6.fullmatch(value) and _ipv6(value):
+                out.append(("ip", a, b))
+    return out, free
 
 
 def scan(text: str) -> tuple:
-    """Spans found by rule, with values and patterns, and guesses of the same form."""
+    """Spans found by rule, with values and patterns, guesses of the same form, and other numbers with the words beside them."""
     known = rule_spans(text)
+    guessed, free = guesses(text, known)
 
     def described(spans):
-        return [{"kind": k, "start": a, "stop": b, "value": _digits(text[a:b]) if k in ("card", "phone") else text[a:b].lower(), "patterns": [f"{k}: {p}" for p in patterns(text, a, b)]} for k, a, b in spans]
+        return [
+            {
+                "kind": k, "start": a, "stop": b, "value": _digits(text[a:b]) if k in ("card", "phone") else text[a:b].lower(),
+                "patterns": [*(f"{k}: {p}" for p in patterns(text, a, b)), *words_beside(text, a, b)],
+            }
+            for k, a, b in spans
+        ]
 
-    return described(known), described(guesses(text, known))
+    whole = {(a, b) for _, a, b in guessed}
+    others = [{"kind": "other", "start": a, "stop": b, "value": text[a:b][:40].lower(), "patterns": words_beside(text, a, b)} for a, b in free if (a, b) not in whole]
+    return described(known), described(guessed), others
 
 
 def score_strings(found: DataFrame) -> DataFrame:
@@ -141,12 +184,16 @@ def score_strings(found: DataFrame) -> DataFrame:
     def edges(column: str, seed: float) -> DataFrame:
         return found.select(F.explode(column).alias("s")).select("s.kind", "s.value", F.explode("s.patterns").alias("pattern"), F.lit(seed).alias("seed"))
 
-    graph = materialize(edges("known", 1.0).union(edges("guessed", 0.0)).groupBy("kind", "value", "pattern").agg(F.max("seed").alias("seed")), "pattern_graph")
-    seeds = graph.groupBy("kind", "value").agg(F.max("seed").alias("score"))
-    scores = seeds
+    graph = materialize(edges("known", 1.0).union(edges("guessed", 0.0)).union(edges("others", 0.0)).groupBy("kind", "value", "pattern").agg(F.max("seed").alias("seed")), "pattern_graph")
+    doubt = F.when(F.col("pattern").rlike(f"^({'|'.join(KINDS)}): "), FORM_DOUBT).otherwise(WORD_DOUBT)
+    # a word has strings of several kinds, and is a pattern of each kind by its share
+    strings = graph.groupBy("pattern").agg((F.count(F.lit(1)) + F.first(doubt)).alias("strings"))
+    graph, strings = graph.where(F.col("kind") != "other"), materialize(strings, "pattern_sizes")
+    scores = graph.groupBy("kind", "value").agg(F.max("seed").alias("score"))
     for _ in range(ROUNDS):
-        quality = graph.join(scores, ["kind", "value"]).groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("quality"))
-        best = graph.join(quality, "pattern").groupBy("kind", "value").agg(F.greatest(F.max("seed"), F.max("quality")).alias("score"))
+        sums = graph.join(scores, ["kind", "value"]).groupBy("kind", "pattern").agg(F.sum("score").alias("sum"))
+        quality = sums.join(strings, "pattern").select("kind", "pattern", (F.col("sum") / F.col("strings")).alias("quality"))
+        best = graph.join(quality, ["kind", "pattern"]).groupBy("kind", "value").agg(F.greatest(F.max("seed"), F.max("quality")).alias("score"))
         scores = materialize(best, "string_scores")
     return scores.where(F.col("score") >= THRESHOLD).select("kind", "value")
 
@@ -168,7 +215,7 @@ def find_identifiers(df: DataFrame, keep: list[str], text: str = "text") -> Data
 
     Null and empty texts have none; repeated rows have the same.
     """
-    found = materialize(map_text(df, keep, text, scan, f"known array<{GUESS}>, guessed array<{GUESS}>").withColumn("row_number", F.monotonically_increasing_id()), "identifiers")
+    found = materialize(map_text(df, keep, text, scan, f"known array<{GUESS}>, guessed array<{GUESS}>, others array<{GUESS}>").withColumn("row_number", F.monotonically_increasing_id()), "identifiers")
     some = found.where(F.size("guessed") > 0).select("row_number", F.explode("guessed").alias("s")).select("row_number", "s.kind", "s.start", "s.stop", "s.value")
     added = some.join(score_strings(found), ["kind", "value"]).groupBy("row_number").agg(F.collect_list(F.struct("kind", "start", "stop")).alias("added"))
     bare = F.transform("known", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))

@@ -156,6 +156,21 @@ def test_identifiers_run_together_are_found_by_their_patterns(spark):
     assert clean[20] == "both [PHONE] [CARD] here, not 1234567890 or 1.2.3"
 
 
+def found_strings(spark, texts):
+    rows = identifiers.identifier_report(documents(spark, texts)).collect()
+    return {r["doc_id"]: [(k, texts[r["doc_id"]][int(a) : int(b)]) for k, a, b in (s.split(":") for s in r["spans"].split(",") if s)] for r in rows}
+
+
+def test_words_beside_identifiers_reveal_other_forms(spark):
+    # the numbers and addresses below are made up for this test
+    texts = [f"please call +1 (555) 555-{i:04d} today or mail user{i}@example.org about the {i} lamps" for i in range(20)]
+    texts += ["please call (555) 123-4567 soon", "please call 22 33 44 55.", "or mail jane.doe(at)example.org", "or mail root@localhost", "about the 123456789 lamps"]
+    found = found_strings(spark, texts)
+    assert [found[i] for i in range(20, 25)] == [
+        [("phone", "(555) 123-4567")], [("phone", "22 33 44 55")], [("email", "jane.doe(at)example.org")], [("email", "root@localhost")], [],
+    ]
+
+
 def test_wrappers_align_pages_and_leave_the_frame_out():
     page = (
         "<html><body><header><a href=/>Home</a></header><div class='cookie-notice'>We use cookies</div><div class=content><h2>T{0}</h2><p>one <b>b</b>old{0}"
