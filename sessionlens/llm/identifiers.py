@@ -26,7 +26,8 @@ from sessionlens.runtime import materialize
 KINDS = ("email", "ip", "card", "phone")
 THRESHOLD = 0.75
 ROUNDS = 3
-MAX_TOKENS = 4
+# Most digits of a number that a guess may span: those of the longest card number.
+MAX_DIGITS = 19
 # Strings without a label that a pattern is held to have besides its own: a lone word needs more seeds than a form.
 FORM_DOUBT, WORD_DOUBT = 1, 2
 
@@ -126,7 +127,7 @@ def _ipv6(value: str) -> bool:
 
 
 def guesses(text: str, known: list[tuple[str, int, int]]) -> tuple[list[tuple[str, int, int]], list[tuple[int, int]]]:
-    """Strings that could be an identifier, outside of the known ones: up to four tokens in a row, and addresses.
+    """Strings that could be an identifier, outside of the known ones: tokens in a row with as many digits as a number may have, and addresses.
 
     A phone number within a country may be shorter than the rules ask for.
     Also all free tokens, which show what else stands beside a word.
@@ -145,8 +146,10 @@ def guesses(text: str, known: list[tuple[str, int, int]]) -> tuple[list[tuple[st
     digits = [sum(map(text[a:b].count, "0123456789")) for a, b in free]
     out = [("email", a, b) for a, b in outside(m.span() for m in _LOOSE_EMAIL.finditer(text))] if "@" in text or _AT.search(text) else []
     for i, (start, _) in enumerate(free):
-        for j in range(i, min(i + MAX_TOKENS, len(free))):
-            if not digits[j] or (j > i and not _GAP.fullmatch(text, free[j - 1][1], free[j][0])):
+        total = 0
+        for j in range(i, len(free)):
+            total += digits[j]
+            if total > MAX_DIGITS or not digits[j] or (j > i and not _GAP.fullmatch(text, free[j - 1][1], free[j][0])):
                 break
             value = text[start : free[j][1]]
             a, b = start + len(value) - len(value.lstrip("\"'<[{,;:")), start + len(value.rstrip("\"'>]},;:.!?"))

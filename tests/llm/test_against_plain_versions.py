@@ -171,6 +171,14 @@ def test_words_beside_identifiers_reveal_other_forms(spark):
     ]
 
 
+def test_numbers_in_many_groups_are_found_whole(spark):
+    # the numbers below are made up for this test
+    texts = [f"call +33 6 12 34 5{i % 10} {i + 10} soon" for i in range(20)]
+    texts += ["call 06 12 34 56 78 soon", "it was +33 6 12 34 56 78 20240101 then"]
+    found = found_strings(spark, texts)
+    assert found[20] == [("phone", "06 12 34 56 78")] and found[21] == [("phone", "+33 6 12 34 56 78")]
+
+
 def test_wrappers_align_pages_and_leave_the_frame_out():
     page = (
         "<html><body><header><a href=/>Home</a></header><div class='cookie-notice'>We use cookies</div><div class=content><h2>T{0}</h2><p>one <b>b</b>old{0}"
