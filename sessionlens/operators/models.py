@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from sessionlens.functions import action_kind, parse_action_time
 from sessionlens.operators.sampling import session_draw
 from sessionlens.operators.sequence import dense_index
-from sessionlens.runtime import fits_broadcast
 
 KINDS = ["search", "click", "order", "pay", "view"]
 
@@ -134,45 +133,16 @@ def user_category_signals(actions: DataFrame) -> DataFrame:
     return clicks
 
 
-# Most categories whose factors are shipped to every task for exhaustive scoring.
-MAX_SCORED_CATEGORIES = 200_000
-
-
-def _top_categories(item_ids, item_matrix, top_n: int):
-    """Per batch of user factors: score every category with one matrix product, keep the top n."""
-    import numpy as np
-    import pandas as pd
-
-    def score(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            scores = users @ item_matrix.T
-            k = min(top_n, scores.shape[1])
-            top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-            rows = []
-            for u, idx, s in zip(pdf["u"].to_numpy(), top, scores):
-                ranked = sorted(idx, key=lambda j: (-s[j], item_ids[j]))
-                rows += [(int(u), r + 1, int(item_ids[j]), float(s[j])) for r, j in enumerate(ranked)]
-            yield pd.DataFrame(rows, columns=["u", "rank", "c", "score"])
-
-    return score
-
-
 def predict_user_category_interest(actions: DataFrame, users: DataFrame, top_n: int = 5, rank: int = 8, seed: int = 7) -> DataFrame:
     """Categories each user is likely to click next: implicit-feedback ALS on click counts.
 
     Users with a profile get their ``top_n`` categories among all categories
     seen in the log, ranked by predicted preference; categories the user
     already clicks are included, since repeat clicks are part of the interest.
-    Scoring is exhaustive and exact: the category factors (checked to be at
-    most ``MAX_SCORED_CATEGORIES`` rows) go to every task, and each batch of
-    user factors is scored with one matrix product, without a user x category
-    join.
+    Scoring is exhaustive for any number of categories: blocks of user factors
+    meet blocks of category factors, each pair of blocks keeps the best of every
+    user, and these are merged per user.
     """
-    import numpy as np
-
     signals = user_category_signals(actions)
     # ALS needs int ids; number users and categories densely on the executors
     user_ix = dense_index(signals, "user_id", "u")
@@ -190,19 +160,12 @@ def predict_user_category_interest(actions: DataFrame, users: DataFrame, top_n:
         coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    items = model.itemFactors
-    if not fits_broadcast(items, MAX_SCORED_CATEGORIES):
-        raise ValueError(f"more than {MAX_SCORED_CATEGORIES} categories to score")
-    factors = sorted((r["id"], r["features"]) for r in items.collect())
-    item_ids = np.array([i for i, _ in factors], dtype=np.int64)
-    item_matrix = np.array([f for _, f in factors], dtype=np.float64).reshape(len(factors), rank)
-    recs = model.userFactors.withColumnRenamed("id", "u").mapInPandas(
-        _top_categories(item_ids, item_matrix, top_n), "u int, rank int, c int, score double"
-    )
+    best = model.recommendForAllUsers(top_n).select("u", F.posexplode("recommendations").alias("place", "category"))
+    recs = best.select("u", (F.col("place") + 1).alias("rank"), "category.c", F.col("category.rating").cast("double").alias("score"))
     known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     return (
         recs.join(user_ix, "u")
-        .join(F.broadcast(cat_ix), "c")  # one row per category, bounded as checked above
+        .join(cat_ix, "c")
         .join(known, "user_id", "left_semi")
         .select("user_id", "rank", "category_id", "score")
     )

@@ -54,3 +54,14 @@ def test_category_interest_follows_taste_groups(spark):
         group = {1, 2, 3} if r["user_id"] < 20 else {7, 8, 9}
         assert r["category_id"] in group
     assert {r["user_id"] for r in recs} == set(range(40))
+
+
+def test_category_interest_has_no_limit_of_categories(spark):
+    # made-up clicks: every user clicks category 5 often and many others once
+    n = 200_500
+    clicks = spark.range(n).select((F.col("id") % 4).alias("user_id"), F.col("id").alias("click_category_id"))
+    often = spark.range(400).select((F.col("id") % 4).alias("user_id"), F.lit(5).cast("long").alias("click_category_id"))
+    users = spark.createDataFrame([(u, None, None, 30, None, None, None) for u in range(4)], schemas.USERS)
+    recs = models.predict_user_category_interest(clicks.union(often), users, top_n=3).collect()
+    assert sorted((r["user_id"], r["rank"]) for r in recs) == [(u, k) for u in range(4) for k in (1, 2, 3)]
+    assert {r["category_id"] for r in recs if r["rank"] == 1} == {5}
