@@ -56,7 +56,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place in it of every document, after a uniform shuffle with even row counts."""
-    placed = sharding.shard_rows(sharding.document_sizes(_table(spark, tables_dir, "documents")), "doc_id", SHARDS)
+    placed = sharding.document_sizes(sharding.shard_rows(_table(spark, tables_dir, "documents"), "doc_id", SHARDS), ["doc_id", "shard", "slot"])
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -112,7 +112,7 @@ def write_shards(df: DataFrame, key: str, shards: int, path: str) -> None:
     placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def document_sizes(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, size, text_crc32): UTF-8 bytes of the text plus 8 for the key, and the text's checksum; null counts as empty."""
+def document_sizes(df: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+    """``keep`` columns, size and text_crc32: UTF-8 bytes of the text plus 8 for the key, and the text's checksum; null counts as empty."""
     value = F.coalesce(F.col(text), F.lit(""))
-    return df.select(key, (F.octet_length(value) + 8).cast("long").alias("size"), F.crc32(value.cast("binary")).alias("text_crc32"))
+    return df.select(*keep, (F.octet_length(value) + 8).cast("long").alias("size"), F.crc32(value.cast("binary")).alias("text_crc32"))

@@ -7,13 +7,14 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sessionlens.llm import byte_bpe, host_rules, identifiers, line_quality, page_wrappers, sharding, simhash, source_mix, toxicity, weighted_minhash
+from sessionlens.llm import byte_bpe, host_rules, identifiers, line_quality, page_wrappers, queries, sharding, simhash, source_mix, toxicity, weighted_minhash
 
 WORDS = "lamp rain window stone river cloud table green quiet seven paper light bread north glass".split()
 
@@ -120,6 +121,16 @@ def test_shards_are_even_and_gapless(spark):
         assert slots == list(range(1001 // 7 + (shard < 1001 % 7)))
 
 
+def test_whole_documents_change_places(spark, tmp_path, monkeypatch):
+    documents(spark, [f"text {i}" for i in range(50)] + [None]).write.parquet(str(tmp_path / "documents.parquet"))
+    sharded, plain = [], sharding.shard_rows
+    monkeypatch.setattr(sharding, "shard_rows", lambda df, *rest: sharded.append(df.columns) or plain(df, *rest))
+    rows = {r["doc_id"]: r for r in queries.document_shards(spark, str(tmp_path)).collect()}
+    assert sharded == [["doc_id", "text", "source"]]
+    assert all((rows[i]["size"], rows[i]["text_crc32"]) == (len(f"text {i}") + 8, zlib.crc32(f"text {i}".encode())) for i in range(50))
+    assert (rows[50]["size"], rows[50]["text_crc32"]) == (8, 0)
+
+
 def test_exchange_counts_add_up_and_draws_have_the_right_mean():
     matrix = sharding.exchange_counts([10, 0, 35, 7], 5, seed=1)
     assert [sum(row) for row in matrix] == [10, 0, 35, 7] and [sum(c) for c in zip(*matrix)] == [11, 11, 10, 10, 10]
