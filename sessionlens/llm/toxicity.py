@@ -28,9 +28,9 @@ from sessionlens.llm.python_map import map_text
 FOLDS, HELD_OUT_FOLD = 3, 1
 THRESHOLD = 0.7
 # Most labelled rows used for fitting, by label.
-TRAINING_ROWS = {1: 1500, 0: 3000}
+TRAINING_ROWS = {1: 2500, 0: 5000}
 MAX_VOTERS = 300
-MAX_FEATURES = 1000
+MAX_FEATURES = 1500
 # A sign of abuse is this much likelier in toxic texts (as log odds), and surely so (in standard errors).
 MIN_ODDS = 3.5
 MIN_BEGINNING_ODDS = 4.5
@@ -76,7 +76,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, prior: float, rounds: int
     for _ in range(rounds):
         on = (q @ votes + 0.1) / (q.sum() + 1)
         off = ((1 - q) @ votes + 0.1) / ((1 - q).sum() + 1)
-        residual = votes - np.outer(q, on) - np.outer(1 - q, off)
+        residual = votes - np.column_stack([q, 1 - q]) @ np.stack([on, off])
         spread = residual.std(axis=0) + 1e-9
         correlation = residual.T @ residual / len(votes) / np.outer(spread, spread)
         shared = np.where(correlation > 0.3, correlation, 0).sum(axis=1)
@@ -86,14 +86,23 @@ def label_model(votes: np.ndarray, start: np.ndarray, prior: float, rounds: int
 
 
 def _fit_linear(x: np.ndarray, target: np.ndarray, ridge: float = 0.3, rounds: int = 25) -> np.ndarray:
-    """Weights of a logistic regression on soft labels by Newton steps; the last one is the bias."""
-    x = np.column_stack([x, np.ones(len(x))])
+    """Weights of a logistic regression on soft labels by Newton steps; the last one is the bias.
+
+    ``x`` has a byte per feature; only a block of rows, with the features that
+    occur in it, is held as floating-point numbers at a time.
+    """
+    x = np.column_stack([x, np.ones(len(x), np.uint8)])
+    blocks = [(slice(i, i + 256), np.flatnonzero(x[i : i + 256].any(axis=0))) for i in range(0, len(x), 256)]
     weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
     for _ in range(rounds):
-        p = _logistic(x @ weights)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(curve, x.T @ (target - p) - penalty * weights)
+        curve, slope = np.diag(penalty), -penalty * weights
+        for rows, columns in blocks:
+            part = x[rows, columns].astype(float)
+            p = _logistic(part @ weights[columns])
+            curve[np.ix_(columns, columns)] += (part * (p * (1 - p))[:, None]).T @ part
+            slope[columns] += part.T @ (target[rows] - p)
+        step = np.linalg.solve(curve, slope)
         weights += step * min(1.0, 4 / (np.abs(step).max() + 1e-9))
         if np.abs(step).max() < 1e-4:
             break
@@ -121,7 +130,7 @@ def fit_signs(rows: list[tuple[int, Collection[str]]], prior: float) -> tuple[di
             strength[feature] = z
     ranked = sorted(strength, key=lambda f: (-strength[f], f))[:MAX_FEATURES]
     column = {f: i for i, f in enumerate(ranked)}
-    x = np.zeros((len(y), len(ranked)))
+    x = np.zeros((len(y), len(ranked)), np.uint8)
     for i, (_, found) in enumerate(rows):
         x[i, [column[f] for sign in found for f in _features(sign) if f in column]] = 1
     votes = np.column_stack([x[:, :MAX_VOTERS], y == 1, y == 0])

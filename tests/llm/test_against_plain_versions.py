@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -258,3 +259,15 @@ def test_classifiers_hold_on_unseen_rows(spark):
         unseen = [r for r in verdicts.collect() if r["held_out"]]
         right = sum(r["predicted"] == marks[r["doc_id"]][at] for r in unseen)
         assert right >= 0.95 * len(unseen)
+
+
+def test_toxic_signs_are_fitted_in_little_memory():
+    # invented words for this test
+    rng = random.Random(9)
+    rows = [(1, {f"xx{rng.randrange(1400)}q" for _ in range(40)}) for _ in range(2500)] + [(0, {f"yy{i}", "lamp"}) for i in range(5000)]
+    tracemalloc.start()
+    weights, _ = toxicity.fit_signs(rows, 0.3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(weights) > 1300 and peak < 160e6
+    assert (toxicity.TRAINING_ROWS[1], toxicity.TRAINING_ROWS[0]) == (2500, 5000)
