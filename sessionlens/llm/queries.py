@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import byte_bpe, host_rules, identifiers, line_quality, page_wrappers, sharding, simhash, source_mix, toxicity
+from sessionlens.llm import byte_bpe, host_rules, identifiers, language_id, line_quality, page_wrappers, sharding, simhash, source_divergence, source_mix, toxicity
 
 SHARDS = 24
 
@@ -70,3 +70,13 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document has personal identifiers."""
     return identifiers.identifier_report(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the documents that name theirs."""
+    return language_id.language_verdicts(_table(spark, tables_dir, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every source differs in its words from the other sources of its language, and which words it has more often."""
+    return source_divergence.audit_sources(_table(spark, tables_dir, "documents"))
