@@ -21,7 +21,7 @@ from functools import lru_cache
 import regex
 from pyspark.sql import DataFrame
 
-from sessionlens.llm.python_map import map_text
+from sessionlens.llm.python_map import map_text, text_function
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -145,12 +145,16 @@ def token_digests(df: DataFrame, rank_path: str, keep: list[str], text: str = "t
 
 
 def tokenize(df: DataFrame, rank_path: str, keep: list[str], text: str = "text") -> DataFrame:
-    """Add ``token_ids`` (array of int), ``n_tokens`` and ``restored``: whether decoding gives the text's bytes back."""
+    """Add ``token_ids`` (array of int), ``n_tokens`` and ``restored``: whether decoding gives the text's bytes back.
+
+    Null and empty texts have no tokens; repeated rows have the same.
+    """
     ranks = _rank_table(df, rank_path)
 
-    def encode(value: str) -> tuple:
+    def encode(value: str) -> dict:
         coder = _coder(ranks.value)
         ids = coder.encode(value)
-        return ids, len(ids), coder.decode(ids) == value.encode()
+        return {"token_ids": ids, "n_tokens": len(ids), "restored": coder.decode(ids) == value.encode()}
 
-    return map_text(df, keep, text, encode, "token_ids array<int>, n_tokens long, restored boolean")
+    tokens = text_function(encode, "token_ids array<int>, n_tokens long, restored boolean")
+    return df.select(*keep, tokens(text).alias("tokens")).select(*keep, "tokens.*")

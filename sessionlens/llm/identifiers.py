@@ -20,7 +20,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.python_map import map_text
+from sessionlens.llm.python_map import map_text, text_function
 from sessionlens.runtime import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -249,24 +249,27 @@ def identifier_report(df: DataFrame) -> DataFrame:
     )
 
 
-def _redact(text: str, spans: str) -> tuple:
+def _redact(text: str, spans: str) -> str:
     out, done = [], 0
     for span in spans.split(",") if spans else []:
         kind, start, stop = span.split(":")
         if int(start) >= done:
             out += [text[done : int(start)], f"[{kind.upper()}]"]
         done = max(done, int(stop))
-    return ("".join([*out, text[done:]]),)
+    return "".join([*out, text[done:]])
 
 
 def redact_identifiers(df: DataFrame, text: str = "text") -> DataFrame:
-    """Every row of ``df`` with its identifiers replaced by their kind in brackets, and ``n_chars``, if there is one, counted anew."""
+    """Every row of ``df`` with its identifiers replaced by their kind in brackets, and ``n_chars``, if there is one, counted anew.
+
+    Null and empty texts, and texts without identifiers, stay as they are.
+    """
     row = df.select(F.struct(*df.columns).alias("row"), text)
     spans = find_identifiers(df.select(F.struct(F.xxhash64(text), F.length(text)).alias("place"), text), ["place"], text)
     listed = spans.select("place", _listed(F.concat("known", "added")).alias("spans")).where(F.col("spans") != "").dropDuplicates(["place"])
     marked = row.withColumn("place", F.struct(F.xxhash64(text), F.length(text))).join(listed, "place", "left")
-    clean = map_text(marked, ["row", "spans"], [text, "spans"], _redact, "clean string")
     changed = F.col("spans").isNotNull()
+    clean = marked.select("row", "spans", text_function(_redact, "string")(F.when(changed, F.col(text)), "spans").alias("clean"))
     columns = [
         F.when(changed, F.col("clean")).otherwise(F.col("row")[c]).alias(c) if c == text
         else F.when(changed, F.char_length("clean").cast(df.schema[c].dataType)).otherwise(F.col("row")[c]).alias(c) if c == "n_chars"

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 
 def map_text(df: DataFrame, keep: Sequence[str], text: str | Sequence[str], function: Callable[..., tuple], fields: str) -> DataFrame:
@@ -34,3 +34,26 @@ def map_text(df: DataFrame, keep: Sequence[str], text: str | Sequence[str], func
 
     source = df.select(*keep, *(F.col(name).alias(f"argument_{i}") for i, name in enumerate(texts)))
     return source.mapInArrow(run, StructType([*kept.fields, *added.fields]))
+
+
+ROWS_AT_ONCE = 256
+
+
+def text_function(function: Callable, returns: str):
+    """``function`` of one or more texts as a function of columns, giving the DDL type ``returns``.
+
+    Only the texts go to Python; the other columns of a row stay where they
+    are.  Null counts as empty.  Few results at a time are held as Python
+    objects.
+    """
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    def run(*texts):
+        pieces = [pa.array([], kind)]
+        for start in range(0, len(texts[0]), ROWS_AT_ONCE):
+            rows = zip(*(t.slice(start, ROWS_AT_ONCE) for t in texts))
+            pieces.append(pa.array([function(*(cell.as_py() or "" for cell in row)) for row in rows], kind))
+        return pa.concat_arrays(pieces)
+
+    # such functions are costly: as one that may not be repeated, it runs once a row
+    return F.arrow_udf(run, returns).asNondeterministic()

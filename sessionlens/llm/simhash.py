@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.python_map import map_text
+from sessionlens.llm.python_map import map_text, text_function
 from sessionlens.operators.components import connected_components
 from sessionlens.runtime import materialize
 
@@ -148,9 +148,13 @@ def simhash_components(df: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep one row of each group, the one with the smallest key; of repeated rows also just one."""
-    columns = df.columns
-    numbered = df.select(F.struct(*columns).alias("row"), F.struct(F.col(key).alias("key"), F.monotonically_increasing_id().alias("number")).alias("id"), F.col(text).alias("text"))
-    prints = materialize(with_fingerprint(numbered, ["row", "id"]), "simhash_rows")
+    """Keep one row of each group, the one with the smallest key; of repeated rows also just one.
+
+    Null and empty texts are one group, as they have the same fingerprint; a
+    null key comes before all others.
+    """
+    number = F.struct(F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
+    numbered = df.select(F.struct(*df.columns).alias("row"), number.alias("id"), text_function(fingerprint, "long")(text).alias("fingerprint"))
+    prints = materialize(numbered, "simhash_rows")
     groups = near_duplicate_groups(prints, "id")
     return prints.join(groups, "fingerprint").where(F.col("id") == F.col("component_id")).select("row.*")

@@ -16,14 +16,14 @@ import math
 import re
 import sys
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.labelled import held_out, training_sample
-from sessionlens.llm.python_map import map_text
+from sessionlens.llm.python_map import map_text, text_function
 
 FOLDS, HELD_OUT_FOLD = 3, 1
 THRESHOLD = 0.7
@@ -148,20 +148,26 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     return fit_signs([(label, own) for own, label in rows.items()], share)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns and ``toxicity`` (0 to 1) of every row; null and empty texts get the score of no signs."""
+def _scorer(docs: DataFrame, labels: DataFrame) -> Callable[[str], float]:
+    """The fitted classifier as a function of a text."""
     weights, bias = fit(docs, labels)
 
     shortest = min(_BEGINNINGS)
     stems = {f[:shortest] for f in weights}
 
-    def score(text: str) -> tuple:
+    def score(text: str) -> float:
         # a word beginning counts once a text, like in training
         likely = (sign for sign in signs(text) if sign[:shortest] in stems)
         found = {f for sign in likely for f in _features(sign) if f in weights}
-        return (float(_logistic(bias + sum(weights[f] for f in sorted(found)))),)
+        return float(_logistic(bias + sum(weights[f] for f in sorted(found))))
+
+    return score
+
 
-    return map_text(docs, keep, "text", score, "toxicity double")
+def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``toxicity`` (0 to 1) of every row; null and empty texts get the score of no signs."""
+    score = _scorer(docs, labels)
+    return map_text(docs, keep, "text", lambda text: (score(text),), "toxicity double")
 
 
 def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -174,6 +180,11 @@ def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose score stays under the threshold."""
-    row = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    return score_toxicity(row, labels, ["row"]).where(F.col("toxicity") < THRESHOLD).select("row.*")
+    """The rows of ``docs`` whose score stays under the threshold.
+
+    Null and empty texts stay, unless most labelled texts are toxic; repeated
+    rows stay or go together; an empty table stays empty.
+    """
+    toxicity = text_function(_scorer(docs, labels), "double")
+    scored = docs.select(F.struct(*docs.columns).alias("row"), toxicity("text").alias("toxicity"))
+    return scored.where(F.col("toxicity") < THRESHOLD).select("row.*")
