@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionlens.operators import activity, criteria, export, identity, keywords, models, paths, products, quality, sampling, sessions
+from sessionlens.operators import activity, bots, criteria, export, identity, keywords, models, page_graph, paths, products, profile_history, quality, sampling, sessions, visits
 from sessionlens.operators.criteria import Criteria
 from sessionlens.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from sessionlens.plans import analysis
-from sessionlens.plans import incremental
+from sessionlens.plans import incremental, report, session_table, task_log
 from sessionlens.plans import tasks as task_plans
-from sessionlens.runtime import new_output_dir
-from sessionlens.sources import ingest, tables
+from sessionlens.runtime import materialize, new_output_dir
+from sessionlens.sources import erasure, ingest, tables
 from sessionlens.streaming import actions as stream_actions
 
 # The stored task the task-driven jobs run by default: an eight-day range
@@ -64,6 +64,10 @@ def _tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_tasks(spark, tables.table_path(tables_dir, "tasks"))
 
 
+def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_profile_versions(spark, tables.table_path(tables_dir, "profile_versions"))
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_session_records(spark, tables.table_path(tables_dir, "session_records"))
 
@@ -204,6 +208,18 @@ def session_analysis_all_tasks(spark: SparkSession, tables_dir: str, out_dir: st
     return spark.read.schema(schema).parquet(path).select("task_id", *ENRICHED_COLUMNS)
 
 
+def session_report(spark: SparkSession, tables_dir: str, task_id: int = EXAMPLE_TASK_ID) -> DataFrame:
+    """The printed report of a stored task, one row per entry; ``python -m sessionlens`` prints it."""
+    return report.session_report(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir), task_id)
+
+
+def task_run_log(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Run every stored task and return the log of the latest runs."""
+    out = log_dir or new_output_dir(spark, "task_run_log")
+    task_log.log_task_runs(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir), out)
+    return task_log.read_task_log(spark, out)
+
+
 def session_counts_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.session_counts_by_task(_actions(spark, tables_dir), _users(spark, tables_dir), _tasks(spark, tables_dir))
 
@@ -328,6 +344,45 @@ def products_never_clicked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.products_never_clicked(_actions(spark, tables_dir), _products(spark, tables_dir))
 
 
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.related_products(_actions(spark, tables_dir))
+
+
+def unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.unpaid_orders(_actions(spark, tables_dir), _products(spark, tables_dir))
+
+
+def misspelt_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keywords.misspelt_keywords(_actions(spark, tables_dir))
+
+
+# -- visits and visitors -------------------------------------------------------------
+
+
+def bot_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bots.bot_sessions(_actions(spark, tables_dir))
+
+
+def keyword_payment_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.keyword_payment_attribution(_actions(spark, tables_dir))
+
+
+def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.user_visits(_actions(spark, tables_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.peak_concurrent_sessions(_actions(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.user_retention(_actions(spark, tables_dir))
+
+
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_graph.page_importance(_actions(spark, tables_dir))
+
+
 # -- data quality ------------------------------------------------------------------
 
 
@@ -347,8 +402,8 @@ def duplicate_user_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Render every joined profile as a line and write the lines as a text folder."""
-    lines = export.render_sessions(_enriched_all(spark, tables_dir))
+    """Render every joined profile as a line, once, and write the lines as a text folder."""
+    lines = materialize(export.render_sessions(_enriched_all(spark, tables_dir)), "session_lines")
     export.write_session_lines(lines, out_dir or new_output_dir(spark, "render_sessions"))
     return lines
 
@@ -411,6 +466,34 @@ def ingest_products(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return ingest.ingest_products(spark, tables.table_path(tables_dir, "products"), out)
 
 
+# Users that the erasure job removes unless given others: two with very many actions, and one that doesn't exist.
+EXAMPLE_ERASED_USERS = [10000000003, 10000000006, 1]
+
+
+def erase_users(spark: SparkSession, tables_dir: str, user_ids: list[int] | None = None) -> DataFrame:
+    """Store the log and the profiles, erase users from both, and return the log that is left."""
+    out = new_output_dir(spark, "erase_users")
+    erasure.store_tables(_actions(spark, tables_dir), _users(spark, tables_dir), out)
+    erasure.erase_users(spark, out, EXAMPLE_ERASED_USERS if user_ids is None else user_ids)
+    return erasure.read_log(spark, out)
+
+
+def user_profile_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The profile history of every user; the current profiles and the rows without a valid time are written beside it."""
+    out = out_dir or new_output_dir(spark, "user_profile_history")
+    versions = _versions(spark, tables_dir)
+    history = materialize(profile_history.user_profile_history(versions), "profile_history")
+    profile_history.current_profiles(history).write.mode("overwrite").parquet(f"{out}/current")
+    profile_history.undated_versions(versions).write.mode("overwrite").parquet(f"{out}/undated")
+    return history
+
+
+def clean_session_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the session table without bad or double-logged actions, each session once with its owner's current profile."""
+    out = out_dir or new_output_dir(spark, "clean_session_table")
+    return session_table.build_session_table(_actions(spark, tables_dir), _versions(spark, tables_dir), out)
+
+
 def incremental_session_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the profile table date by date, in batches of a few dates.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -53,12 +53,16 @@ def approx_top_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("searches_estimate").desc(), F.col("keyword")).limit(k)
 
 
+def normal_form(keyword: Column) -> Column:
+    """A keyword in lower case, without surrounding white space."""
+    return F.lower(F.regexp_replace(keyword, r"(?U)^\s+|\s+$", ""))
+
+
 def keyword_variant_groups(actions: DataFrame) -> DataFrame:
     """Keywords that differ only by letter case or surrounding white space."""
     counts = _searches(actions).groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
-    normal = F.lower(F.regexp_replace(F.col("keyword"), r"(?U)^\s+|\s+$", ""))
     return (
-        counts.withColumn("normal_form", normal)
+        counts.withColumn("normal_form", normal_form(F.col("keyword")))
         .groupBy("normal_form")
         .agg(F.sort_array(F.collect_list("keyword")).alias("variants"), F.sum("n").cast("bigint").alias("searches"))
         .where(F.size("variants") >= 2)
@@ -109,3 +113,33 @@ def approx_visit_length_quantiles(actions: DataFrame, accuracy: int = 10000) ->
             )
         )
     ).select(F.col("quantile").cast("double"), F.col("visit_length").cast("bigint"))
+
+
+def misspelt_keywords(actions: DataFrame, min_length: int = 4) -> DataFrame:
+    """Keywords one inserted, deleted or replaced character away from a more searched one.
+
+    Two such keywords have a form in common once a character is taken out of
+    one or both.  These forms are the join key, as hashes, so that only close
+    keywords meet; the edit distance of a pair is then checked.
+    """
+    searches = _searches(actions).groupBy(normal_form(F.col("keyword")).alias("word")).agg(F.count(F.lit(1)).alias("searches"))
+    words = searches.withColumn("length", F.char_length("word")).where(F.col("length") >= min_length)
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.col("length")),
+        lambda i: F.xxhash64(F.substring(F.col("word"), F.lit(1), i - 1), F.substring(F.col("word"), i + 1, F.col("length"))),
+    )
+    # the word itself, split in the same way after each character, meets those with one character more
+    whole = F.transform(
+        F.sequence(F.lit(0), F.col("length")),
+        lambda i: F.xxhash64(F.substring(F.col("word"), F.lit(1), i), F.substring(F.col("word"), i + 1, F.col("length"))),
+    )
+    keys = words.select("word", "searches", F.explode(F.array_distinct(F.concat(shorter, whole))).alias("key"))
+    left, right = (keys.select("key", F.col("word").alias(f"{x}"), F.col("searches").alias(f"{x}_searches")) for x in ("a", "b"))
+    pairs = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).drop("key").distinct()
+    a, b = (F.struct(F.col(x).alias("word"), F.col(f"{x}_searches").alias("searches")) for x in ("a", "b"))
+    first = F.col("a_searches") >= F.col("b_searches")
+    chosen = pairs.select(F.when(first, b).otherwise(a).alias("keyword"), F.when(first, a).otherwise(b).alias("suggestion"))
+    return chosen.select(
+        F.col("keyword.word").alias("keyword"), F.col("suggestion.word").alias("suggestion"),
+        F.col("keyword.searches").alias("keyword_searches"), F.col("suggestion.searches").alias("suggestion_searches"),
+    )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sessionlens.functions.json_text import json_object
-from sessionlens.functions import id_list
+from sessionlens.functions import id_list, parse_action_time
+from sessionlens.operators.bots import bot_sessions, without_bots
 
 
 def _tagged(ids: Column, tag: str) -> Column:
@@ -132,3 +134,44 @@ def products_never_clicked(actions: DataFrame, products: DataFrame) -> DataFrame
         .distinct()
     )
     return products.join(clicked, "product_id", "left_anti").select("product_id", "product_name")
+
+
+def related_products(actions: DataFrame, k: int = 10) -> DataFrame:
+    """For every clicked product the ``k`` products clicked in most of the same sessions, without automated sessions.
+
+    Each pair of a session is counted once and used in both directions.  A hot
+    product is spread over its pairs, and each task passes on at most ``k``
+    candidates of a product.
+    """
+    clicks = without_bots(
+        actions.where(F.col("session_id").isNotNull() & F.col("click_product_id").isNotNull()).select("session_id", F.col("click_product_id").alias("a")).distinct(),
+        bot_sessions(actions),
+    )
+    pairs = clicks.join(clicks.withColumnRenamed("a", "b"), "session_id").where(F.col("a") < F.col("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
+
+    def towards(product: str, related: str) -> Column:
+        return F.struct(F.col(product).alias("product_id"), F.col(related).alias("related_product_id"), "sessions")
+
+    both = counts.select(F.inline(F.array(towards("a", "b"), towards("b", "a"))))
+    best = Window.partitionBy("product_id").orderBy(F.col("sessions").desc(), "related_product_id")
+    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("product_id", "rank", "related_product_id", "sessions")
+
+
+def unpaid_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that a user ordered and has not paid for since, with the time of the latest order.
+
+    One row per (user, product) is enough to decide: its latest order and its
+    latest payment.
+    """
+    kept = actions.select(
+        "user_id", parse_action_time("action_time").alias("at"), id_list("order_product_ids").alias("ordered"), id_list("pay_product_ids").alias("paid")
+    ).where(F.col("user_id").isNotNull() & F.col("at").isNotNull())
+    items = kept.select("user_id", "at", F.explode("ordered").alias("product_id"), F.lit(True).alias("order")).union(
+        kept.select("user_id", "at", F.explode("paid"), F.lit(False))
+    )
+    latest = items.groupBy("user_id", "product_id").agg(
+        F.max(F.when(F.col("order"), F.col("at"))).alias("ordered_at"), F.max(F.when(~F.col("order"), F.col("at"))).alias("paid_at")
+    )
+    unpaid = latest.where(F.col("ordered_at").isNotNull() & (F.col("paid_at").isNull() | (F.col("paid_at") < F.col("ordered_at"))))
+    return unpaid.join(products.select("product_id", "product_name"), "product_id", "left").select("user_id", "product_id", "product_name", "ordered_at")

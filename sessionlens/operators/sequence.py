@@ -27,16 +27,16 @@ def _range_parted(df: DataFrame, cols, partitions: int | None) -> DataFrame:
     return df.repartitionByRange(*cols)
 
 
-def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``position`` (1-based within ``key`` in ``order``) and ``prev_<c>`` for each carry column.
-
-    ``order`` must make rows of a key distinct; the first row of a key gets
-    null predecessors.
-    """
-    parted = materialize(
+def in_order(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
+    """The rows written as a table that is ordered by (key, order) from partition to partition; ``_part`` numbers these."""
+    return materialize(
         _range_parted(df, [F.col(key), *[F.col(c) for c in order]], partitions).withColumn("_part", F.spark_partition_id()),
         "ordered",
     )
+
+
+def add_predecessor(parted: DataFrame, key: str, order: list[str], carry: list[str]) -> DataFrame:
+    """``with_predecessor`` for rows that are ``in_order``; ``_part`` stays."""
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
     summary = parted.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
     across = Window.partitionBy(key).orderBy("_part")
@@ -48,14 +48,13 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str]
     )
     within = Window.partitionBy(key, "_part").orderBy(*order)
     local = parted.select(
-        *df.columns,
-        "_part",
+        *parted.columns,
         F.row_number().over(within).alias("_local"),
         *[F.lag(c).over(within).alias(f"_prev_{c}") for c in carry],
     )
     joined = local.join(summary, [key, "_part"], "inner")
     return joined.select(
-        *df.columns,
+        *parted.columns,
         (F.col("_offset") + F.col("_local")).alias("position"),
         *[
             F.when(F.col("_local") > 1, F.col(f"_prev_{c}")).otherwise(F.col("_carry_in")[c]).alias(f"prev_{c}")
@@ -64,6 +63,36 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str]
     )
 
 
+def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``position`` (1-based within ``key`` in ``order``) and ``prev_<c>`` for each carry column.
+
+    ``order`` must make rows of a key distinct; the first row of a key gets
+    null predecessors.
+    """
+    return add_predecessor(in_order(df, key, order, partitions), key, order, carry).drop("_part")
+
+
+def running_sum(parted: DataFrame, key: str, order: list[str], column: str, name: str) -> DataFrame:
+    """Add the sum of ``column`` over each row and those before it within ``key``, for rows that are ``in_order``."""
+    within = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parted.groupBy(key, "_part").agg(F.sum(column).alias("_sum"))
+    sums = sums.select(key, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    local = parted.withColumn("_own", F.sum(column).over(within))
+    return local.join(sums, [key, "_part"]).select(*parted.columns, (F.col("_before") + F.col("_own")).alias(name))
+
+
+def carry_forward(parted: DataFrame, key: str, order: list[str], column: str, name: str) -> DataFrame:
+    """Add the latest non-null ``column`` of each row and those before it within ``key``, for rows that are ``in_order``."""
+    within = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    given = F.when(F.col(column).isNotNull(), F.struct(*order, F.col(column).alias("_value")))
+    latest = parted.groupBy(key, "_part").agg(F.max(given)["_value"].alias("_latest"))
+    latest = latest.select(key, "_part", F.last("_latest", ignorenulls=True).over(before).alias("_before"))
+    local = parted.withColumn("_own", F.last(column, ignorenulls=True).over(within))
+    return local.join(latest, [key, "_part"]).select(*parted.columns, F.coalesce("_own", "_before").alias(name))
+
+
 def dense_index(df: DataFrame, col: str, name: str, partitions: int | None = None) -> DataFrame:
     """Number the distinct values of ``col`` 1..N in ascending order, as int ``name``.
 

@@ -70,7 +70,7 @@ def session_counts(actions: DataFrame, users: DataFrame, criteria: Criteria) ->
     )
 
 
-_PREVIEW_ORDER = ["session_id", "age", "professional", "city", "sex"]
+PREVIEW_ORDER = ["session_id", "age", "professional", "city", "sex"]
 
 
 def preview_sessions(actions: DataFrame, users: DataFrame, criteria: Criteria, n: int = 10) -> DataFrame:
@@ -80,7 +80,7 @@ def preview_sessions(actions: DataFrame, users: DataFrame, criteria: Criteria, n
     reach the final merge.
     """
     enriched = enriched_in_range(actions, users, criteria)
-    order = [F.col(c).asc_nulls_first() for c in _PREVIEW_ORDER]
+    order = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
     before = enriched.orderBy(*order).limit(n).select(F.lit("all").alias("stage"), *ENRICHED_COLUMNS)
     after = (
         filter_sessions(enriched, criteria)
@@ -396,7 +396,7 @@ def run_task_report(actions: DataFrame, users: DataFrame, tasks: DataFrame, task
     counts = enriched.agg(
         F.count(F.lit(1)).alias("before"), F.count_if(criteria.predicate()).alias("after")
     ).first()
-    order = [F.col(c).asc_nulls_first() for c in _PREVIEW_ORDER]
+    order = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
     preview = (
         enriched.orderBy(*order).limit(10).select(F.lit("all").alias("stage"), *ENRICHED_COLUMNS)
         .unionByName(

@@ -2,7 +2,7 @@
 
 Each ``.sql`` file sits beside the code of its query and is named after it.
 It reads the tables as views named ``visit_actions``, ``user_profiles``,
-``products``, ``tasks`` and ``session_records``.  Queries that take
+``profile_versions``, ``products``, ``tasks`` and ``session_records``.  Queries that take
 parameters use ``:name`` placeholders, filled here with the jobs' defaults.
 The test suite runs these against the Spark jobs on the same tables.
 """
@@ -48,6 +48,7 @@ def _parameters() -> dict[str, str]:
         ":keywords": q(c.keywords),
         ":category_ids": q(c.category_ids),
         ":params": q(jobs.EXAMPLE_PARAMS),
+        ":erased": "[" + ", ".join(map(str, jobs.EXAMPLE_ERASED_USERS)) + "]::BIGINT[]",
         ":flow": "[" + ", ".join(str(p) for p in jobs.EXAMPLE_PAGE_FLOW) + "]::BIGINT[]",
     }
 

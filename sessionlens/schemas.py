@@ -33,6 +33,9 @@ USERS = T.StructType(
     ]
 )
 
+# User profiles with the time they were saved, as text.
+PROFILE_VERSIONS = T.StructType([*USERS.fields, T.StructField("updated_at", T.StringType())])
+
 PRODUCTS = T.StructType(
     [
         T.StructField("product_id", T.LongType()),

@@ -45,6 +45,11 @@ def read_users(spark: SparkSession, source) -> DataFrame:
     return _load(spark, source, schemas.USERS)
 
 
+def read_profile_versions(spark: SparkSession, source) -> DataFrame:
+    """Dated profile rows with their 8 declared columns."""
+    return _load(spark, source, schemas.PROFILE_VERSIONS)
+
+
 def read_products(spark: SparkSession, source) -> DataFrame:
     return _load(spark, source, schemas.PRODUCTS)
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("visit_actions", "user_profiles", "products", "tasks", "session_records")
+TABLES = ("visit_actions", "user_profiles", "profile_versions", "products", "tasks", "session_records")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
