@@ -379,6 +379,10 @@ def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.user_retention(_actions(spark, tables_dir))
 
 
+def frequent_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.frequent_page_paths(_actions(spark, tables_dir))
+
+
 def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_graph.page_importance(_actions(spark, tables_dir))
 

@@ -73,13 +73,14 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], carry: list[str]
 
 
 def running_sum(parted: DataFrame, key: str, order: list[str], column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over each row and those before it within ``key``, for rows that are ``in_order``."""
+    """Add the sum of ``column`` over each row and those before it within ``key``, for rows that are ``in_order``; null adds 0."""
     within = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sums = parted.groupBy(key, "_part").agg(F.sum(column).alias("_sum"))
     sums = sums.select(key, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
     local = parted.withColumn("_own", F.sum(column).over(within))
-    return local.join(sums, [key, "_part"]).select(*parted.columns, (F.col("_before") + F.col("_own")).alias(name))
+    total = F.col("_before") + F.coalesce("_own", F.lit(0))
+    return local.join(sums, [key, "_part"]).select(*parted.columns, total.alias(name))
 
 
 def carry_forward(parted: DataFrame, key: str, order: list[str], column: str, name: str) -> DataFrame:

@@ -6,11 +6,10 @@ a single shuffle (the session aggregation) and a broadcast join.
 
 All tasks: instead of re-running that plan per task, the log is summarised
 once into partial profiles per (log date, session).  Each runnable task is
-expanded into the log dates it covers, equi-joined to those partials, and the
-partials are merged per (task, session).  Every task therefore sees exactly
-the sessions cut to its own range, in one job whose cost grows with the
-number of session-days times the tasks covering each day, never with raw rows
-times tasks.
+expanded into the log dates it covers.  A session with rows on one date only is
+tested against the tasks of that date in place; only sessions of several dates
+are merged per (task, session), so that every task sees exactly the sessions
+cut to its own range.
 """
 
 from __future__ import annotations
@@ -167,7 +166,8 @@ def _task_dates(tasks: DataFrame, dated: DataFrame) -> DataFrame:
     start = F.greatest(F.to_date("start_date"), F.to_date(F.lit(span["lo"])))
     end = F.least(F.to_date("end_date"), F.to_date(F.lit(span["hi"])))
     days = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-    return runnable.withColumn("date", F.explode(F.transform(days, lambda d: d.cast("string"))))
+    # decoded once: several steps read this small table
+    return materialize(runnable.withColumn("date", F.explode(F.transform(days, lambda d: d.cast("string")))), "task_dates")
 
 
 # Number of salt values used when the (task, date) table is too large to broadcast.
@@ -194,46 +194,96 @@ def _date_partials(actions: DataFrame) -> DataFrame:
     return session_partials(actions.withColumn("date", F.col("date").cast("string")), "date")
 
 
-def _task_flags(
-    actions: DataFrame,
-    users: DataFrame,
-    tasks: DataFrame,
-    partials: DataFrame | None = None,
-    task_dates: DataFrame | None = None,
-) -> DataFrame:
-    """Per runnable task and joined session: whether each criterion passes.
+def _with_dates(partials: DataFrame) -> DataFrame:
+    """The partials spread evenly by session, with the number of log dates of their session.
+
+    The number of partitions is given, as each partial is about to meet many
+    tasks: merged into few partitions for their size now, they would leave most
+    of the cluster idle.
+    """
+    n = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partials.repartition(n, "session_id").withColumn("dates", F.count(F.lit(1)).over(Window.partitionBy("session_id")))
+
+
+def _words(keywords: str):
+    """The comma tokens of the keywords."""
+    return F.array_distinct(F.flatten(F.transform(keywords, lambda k: F.split(k, ","))))
+
+
+def _hits(words: str, categories: str, prefix: str):
+    """Whether a listed keyword and a listed category occur; null where the task lists none."""
+    return [
+        F.when(F.col(wanted).isNotNull(), F.coalesce(F.arrays_overlap(found, wanted), F.lit(False))).alias(name)
+        for found, wanted, name in ((words, f"{prefix}keywords", "kw_hit"), (categories, f"{prefix}category_ids", "cat_hit"))
+    ]
+
+
+def _with_flags(joined: DataFrame) -> DataFrame:
+    """Add ``pass_*`` and ``active_*`` per criterion, and ``passes``: whether all active ones pass."""
+    checks = column_predicates("t_")
+    flags = {
+        "age": checks["age"],
+        "professionals": checks["professionals"],
+        "cities": checks["cities"],
+        "sex": checks["sex"],
+        "keywords": (checks["keywords"][0], F.col("kw_hit")),
+        "categories": (checks["categories"][0], F.col("cat_hit")),
+    }
+    cols = [F.col(c) for c in joined.columns]
+    for name, (active, passes) in flags.items():
+        cols.append(passes.alias(f"pass_{name}"))
+        cols.append(active.alias(f"active_{name}"))
+    every = reduce(and_, [~F.col(f"active_{n}") | F.col(f"pass_{n}") for n in flags])
+    return joined.select(*cols).withColumn("passes", every)
+
+
+def _named_criteria(task_dates: DataFrame) -> DataFrame:
+    return task_dates.select(*[F.col(c).alias(c if c in ("task_id", "date") else f"t_{c}") for c in task_dates.columns])
+
+
+def _one_date_flags(partials: DataFrame, users: DataFrame, task_dates: DataFrame) -> DataFrame:
+    """Flags of the sessions with rows on one log date only, by far the most.
+
+    Such a session is the same for every task covering its date, so it is
+    tested against the tasks where it lies: nothing is shuffled by task.
+    """
+    own = partials.where(F.col("dates") == 1).select(
+        "date",
+        "session_id",
+        "user_id",
+        F.col("first_ts").alias("start_time"),
+        (F.unix_seconds("last_ts") - F.unix_seconds("first_ts")).alias("visit_length"),
+        F.col("steps").alias("step_length"),
+        "keywords",
+        "categories",
+        _words("keywords").alias("words"),
+        F.transform("categories", lambda c: c.cast("string")).alias("cat_text"),
+    )
+    joined = join_on_date(own.join(users.select("user_id", *USER_COLUMNS), "user_id"), _named_criteria(task_dates))
+    return _with_flags(joined.select(*joined.columns, *_hits("words", "cat_text", "t_")).drop("words", "cat_text"))
+
+
+def _many_date_flags(partials: DataFrame, users: DataFrame, task_dates: DataFrame) -> DataFrame:
+    """Flags of the sessions on several log dates, which each task cuts to its own range.
 
     Keyword and category criteria are decided on each (date, session) partial
     before merging, because "any listed value occurs" holds for a union
     exactly when it holds for one of its parts.  The merge then carries only
-    flags, counts and bounds, never the keyword and category arrays, so a
-    session with many long keywords costs the same for every task covering it.
-    Returns ``task_id``, the enriched profile columns except the two arrays,
-    the task's criteria as ``t_*`` columns and one ``pass_*`` flag per criterion.
+    flags, counts and bounds, never the keyword and category arrays.
     """
-    partials = (_date_partials(actions) if partials is None else partials).select(
+    parts = partials.where(F.col("dates") > 1).select(
         "date",
         "session_id",
         "user_id",
         "first_ts",
         "last_ts",
         "steps",
-        # comma tokens of the keywords and text of the category ids, once per partial
-        F.array_distinct(F.flatten(F.transform("keywords", lambda k: F.split(k, ",")))).alias("words"),
+        _words("keywords").alias("words"),
         F.transform("categories", lambda c: c.cast("string")).alias("cat_text"),
     )
-    task_dates = _task_dates(tasks, actions) if task_dates is None else task_dates
-    crit_cols = [c for c in task_dates.columns if c not in ("task_id", "date")]
-    covering = task_dates.select("task_id", "date", F.col("keywords").alias("_kw"), F.col("category_ids").alias("_cat"))
-    per_part = join_on_date(partials, covering).select(
-        "task_id",
-        "session_id",
-        "user_id",
-        "first_ts",
-        "last_ts",
-        "steps",
-        F.when(F.col("_kw").isNotNull(), F.coalesce(F.arrays_overlap("words", "_kw"), F.lit(False))).alias("kw_hit"),
-        F.when(F.col("_cat").isNotNull(), F.coalesce(F.arrays_overlap("cat_text", "_cat"), F.lit(False))).alias("cat_hit"),
+    covering = task_dates.select("task_id", "date", F.col("keywords").alias("_keywords"), F.col("category_ids").alias("_category_ids"))
+    per_part = join_on_date(parts, covering).select(
+        "task_id", "session_id", "user_id", "first_ts", "last_ts", "steps", *_hits("words", "cat_text", "_")
     )
     merged = per_part.groupBy("task_id", "session_id").agg(
         F.min("user_id").alias("user_id"),
@@ -243,27 +293,18 @@ def _task_flags(
         F.coalesce(F.bool_or("kw_hit"), F.lit(False)).alias("kw_hit"),
         F.coalesce(F.bool_or("cat_hit"), F.lit(False)).alias("cat_hit"),
     )
-    user_side = users.select("user_id", *USER_COLUMNS)
-    crit = task_dates.select("task_id", *[F.col(c).alias("t_" + c) for c in crit_cols]).dropDuplicates(["task_id"])
-    # one row per runnable task: broadcast it when counted small, else let AQE split hot tasks
+    crit = _named_criteria(task_dates).drop("date").dropDuplicates(["task_id"])
+    # one row per runnable task: broadcast it when measured small, else let AQE split hot tasks
     crit_side = F.broadcast(crit) if fits_broadcast(crit) else crit
-    joined = merged.join(user_side, "user_id", "inner").join(crit_side, "task_id", "inner")
-    checks = column_predicates("t_")
-    flags = {
-        "age": checks["age"],
-        "professionals": checks["professionals"],
-        "cities": checks["cities"],
-        "sex": checks["sex"],
-        "keywords": (checks["keywords"][0], F.col("kw_hit")),
-        "categories": (checks["categories"][0], F.col("cat_hit")),
-    }
-    cols = [F.col(c) for c in joined.columns]
-    for name, (active, passes) in flags.items():
-        cols.append(passes.alias(f"pass_{name}"))
-        cols.append(active.alias(f"active_{name}"))
-    out = joined.select(*cols)
-    every = reduce(and_, [~F.col(f"active_{n}") | F.col(f"pass_{n}") for n in flags])
-    return out.withColumn("passes", every)
+    return _with_flags(merged.join(users.select("user_id", *USER_COLUMNS), "user_id").join(crit_side, "task_id"))
+
+
+def _task_flags(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per runnable task and joined session: its lengths, whether each criterion passes, and whether all do."""
+    partials, task_dates = _with_dates(_date_partials(actions)), _task_dates(tasks, actions)
+    columns = ["task_id", "session_id", "visit_length", "step_length", *[f"pass_{n}" for n in CRITERIA], "passes"]
+    parts = [flags(partials, users, task_dates).select(*columns) for flags in (_one_date_flags, _many_date_flags)]
+    return parts[0].unionByName(parts[1])
 
 
 CRITERIA = ["age", "professionals", "cities", "sex", "keywords", "categories"]
@@ -272,16 +313,23 @@ CRITERIA = ["age", "professionals", "cities", "sex", "keywords", "categories"]
 def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Selected sessions of every runnable task, keyed by ``task_id``.
 
-    Selection runs on flags (see ``_task_flags``); the keyword and category
-    arrays are then merged only for the selected (task, session) pairs.
+    Sessions of one log date are complete when they are tested.  Those of
+    several dates are selected on flags first; the keyword and category arrays
+    are then merged only for the selected (task, session) pairs.
     """
-    # The partials feed two passes (selection, then arrays); materialise them
-    # once in the checkpoint folder instead of aggregating the log twice.
-    partials = materialize(_date_partials(actions), "task_partials")
+    # The partials feed several passes; materialise them once in the
+    # checkpoint folder instead of aggregating the log again.
+    partials = materialize(_with_dates(_date_partials(actions)), "task_partials")
     task_dates = _task_dates(tasks, partials)
-    # selected (task, session) rows, without arrays; used twice below
+    complete = (
+        _one_date_flags(partials, users, task_dates)
+        .where("passes")
+        .withColumn("search_keywords", F.sort_array("keywords"))
+        .withColumn("click_category_ids", F.sort_array("categories"))
+        .select("task_id", *ENRICHED_COLUMNS)
+    )
     chosen = materialize(
-        _task_flags(actions, users, tasks, partials, task_dates)
+        _many_date_flags(partials, users, task_dates)
         .where("passes")
         .select("task_id", *[c for c in ENRICHED_COLUMNS if c not in ("search_keywords", "click_category_ids")]),
         "task_selected",
@@ -292,7 +340,8 @@ def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: Data
     dates_side = F.broadcast(dates_side) if fits_broadcast(dates_side) else dates_side
     needed = chosen.select("task_id", "session_id").distinct().join(dates_side, "task_id")
     arrays = (
-        partials.select("date", "session_id", "keywords", "categories")
+        partials.where(F.col("dates") > 1)
+        .select("date", "session_id", "keywords", "categories")
         .join(needed, ["date", "session_id"], "inner")
         .groupBy("task_id", "session_id")
         .agg(
@@ -300,7 +349,8 @@ def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: Data
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("click_category_ids"),
         )
     )
-    return chosen.join(arrays, ["task_id", "session_id"], "inner").select("task_id", *ENRICHED_COLUMNS)
+    merged = chosen.join(arrays, ["task_id", "session_id"], "inner").select("task_id", *ENRICHED_COLUMNS)
+    return complete.unionByName(merged)
 
 
 def task_rejections(tasks: DataFrame) -> DataFrame:

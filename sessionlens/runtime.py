@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Where a local session without ``spark.checkpoint.dir`` keeps the folder
@@ -60,10 +61,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-# Largest table, in rows, that a job broadcasts after counting it.
+# Largest table that a job broadcasts after measuring it.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Count at most ``max_rows + 1`` rows of a small side to prove it can be broadcast."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Measure a small side, up to ``max_rows + 1`` rows of it, to prove that it can be broadcast."""
+    size = F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))
+    rows, length = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    return rows <= max_rows and length <= max_bytes
