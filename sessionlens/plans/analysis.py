@@ -481,7 +481,7 @@ def run_all_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame, out_di
 # -- length distribution of selected sessions ---------------------------------------
 
 # Visit-length ranges in seconds and step-count ranges, as (label, low, high)
-# with inclusive bounds; None means unbounded.
+# with inclusive bounds; no high means unbounded, and no low an unknown length.
 VISIT_LENGTH_RANGES = [
     ("1s_3s", 1, 3),
     ("4s_6s", 4, 6),
@@ -492,6 +492,8 @@ VISIT_LENGTH_RANGES = [
     ("3m_10m", 181, 600),
     ("10m_30m", 601, 1800),
     ("30m", 1801, None),
+    ("0s", 0, 0),
+    ("unknown", None, None),
 ]
 STEP_LENGTH_RANGES = [
     ("1_3", 1, 3),
@@ -503,8 +505,10 @@ STEP_LENGTH_RANGES = [
 ]
 
 
-def _in_range(col: str, low: int, high: int | None):
+def _in_range(col: str, low: int | None, high: int | None):
     c = F.col(col)
+    if low is None:
+        return c.isNull()
     return (c >= low) if high is None else c.between(low, high)
 
 
@@ -554,9 +558,9 @@ def session_length_distribution_by_task(actions: DataFrame, users: DataFrame, ta
 def session_length_distribution(selected: DataFrame) -> DataFrame:
     """Share of selected sessions in each visit-length and step-count range.
 
-    One aggregation counts every range at once; sessions with a duration of
-    0 seconds (one action time) or none fall in no visit-length range, so the
-    visit-length shares need not add up to 1.
+    One aggregation counts every range at once.  Sessions with one action time
+    last 0 seconds and those without a valid one have no known length; both have
+    ranges of their own, so the shares of each measure add up to 1.
     """
     counts = selected.agg(*_length_counts(_MEASURES))
     return counts.select("_all", F.inline(_length_entries(_MEASURES))).select(

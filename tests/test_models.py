@@ -39,6 +39,32 @@ def test_purchase_model_beats_chance_on_held_out_sessions(spark, data_root):
     assert models.held_out_auc(scored) > 0.7
 
 
+def test_payments_change_no_purchase_feature(spark):
+    # made-up log: the same session with and without its order and payment
+    browsing = [_row("a", 1, 10, kw="mug"), _row("a", 1, 12, cat=3)]
+    with_payment = browsing + [_row("a", 1, 50, pay="3"), _row("b", 1, 5, pay="3")]
+    before, after = ({r["session_id"]: r for r in models.purchase_features(spark.createDataFrame(x, schemas.ACTIONS)).collect()} for x in (browsing, with_payment))
+    assert [before["a"][c] for c in models.PURCHASE_FEATURES] == [after["a"][c] for c in models.PURCHASE_FEATURES]
+    assert not before["a"]["paid"] and after["a"]["paid"] and after["b"]["log_steps"] == 0
+
+
+def test_category_interest_beats_popularity_for_searchers_and_new_users(spark):
+    # made-up log: nurses click 1 and 2 and search "mug", clerks click 8 and search "saw"; most users are nurses
+    rows, users = [], []
+    for u in range(60):
+        nurse = u % 3 != 0
+        users.append((u, None, None, 30, "nurse" if nurse else "clerk", None, "male" if u < 50 else None))
+        if u < 30:
+            rows += [_row(f"s{u}", u, 1, kw="mug" if nurse else "saw"), *[_row(f"s{u}", u, 2 + c, cat=c) for c in ((1, 2) if nurse else (8,))]]
+    users.append((70, None, None, 30, None, None, None))
+    rows.append(_row("new", 70, 3, kw="saw"))
+    recs = models.predict_user_category_interest(spark.createDataFrame(rows, schemas.ACTIONS), spark.createDataFrame(users, schemas.USERS), top_n=1)
+    best = {r["user_id"]: r["category_id"] for r in recs.collect()}
+    assert set(range(50)) | {70} <= set(best)
+    # the most popular category would be right for two of three users only
+    assert all(best[u] in ((1, 2) if u % 3 else (8,)) for u in range(50)) and best[70] == 8
+
+
 def test_category_interest_follows_taste_groups(spark):
     # made-up clicks: users 0-19 click categories 1-3, users 20-39 click 7-9
     rows = []
@@ -62,6 +88,8 @@ def test_category_interest_has_no_limit_of_categories(spark):
     clicks = spark.range(n).select((F.col("id") % 4).alias("user_id"), F.col("id").alias("click_category_id"))
     often = spark.range(400).select((F.col("id") % 4).alias("user_id"), F.lit(5).cast("long").alias("click_category_id"))
     users = spark.createDataFrame([(u, None, None, 30, None, None, None) for u in range(4)], schemas.USERS)
-    recs = models.predict_user_category_interest(clicks.union(often), users, top_n=3).collect()
+    given = clicks.union(often)
+    actions = given.select(*[F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ACTIONS])
+    recs = models.predict_user_category_interest(actions, users, top_n=3).collect()
     assert sorted((r["user_id"], r["rank"]) for r in recs) == [(u, k) for u in range(4) for k in (1, 2, 3)]
     assert {r["category_id"] for r in recs if r["rank"] == 1} == {5}

@@ -41,3 +41,13 @@ def test_partition_pruning(spark, data_root):
     actions = tables.read_actions(spark, out)
     plan = plan_of(filter_date_range(actions, "2026-05-10", "2026-05-12"))
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_sessions_of_one_date_are_not_shuffled_by_task(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    actions = tables.read_actions(spark, os.path.join(d, "visit_actions.parquet"))
+    users = tables.read_users(spark, os.path.join(d, "user_profiles.parquet"))
+    task_dates = analysis._task_dates(tables.read_tasks(spark, os.path.join(d, "tasks.parquet")), actions)
+    partials = analysis._with_dates(analysis._date_partials(actions))
+    assert "hashpartitioning(task_id" not in plan_of(analysis._one_date_flags(partials, users, task_dates))
+    assert "hashpartitioning(task_id" in plan_of(analysis._many_date_flags(partials, users, task_dates))
