@@ -109,11 +109,11 @@ def judge_documents(df: DataFrame, keep: list[str], host: str = "source", text:
     """
     counts = materialize(text_counts(df.select(*keep, F.col(host).alias("_host"), F.col(text).alias("_text")), "_text"), "text_counts")
     # as a table of known size, Spark can send it to the rows instead of dealing the rows out by host
-    verdicts = materialize(host_verdicts(counts, "_host"), "host_verdicts")
+    verdicts = materialize(host_verdicts(counts, "_host").withColumnRenamed("host", "_judged"), "host_verdicts")
     base_failed = F.expr(f"({RULES['short']}) OR ({RULES['repetitive']})")
     return (
-        counts.join(verdicts, F.col("_host").eqNullSafe(F.col("host")))
-        .drop("_host", "host")
+        counts.join(verdicts, F.col("_host").eqNullSafe(F.col("_judged")))
+        .drop("_host", "_judged")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & F.col("host_kept"))
     )

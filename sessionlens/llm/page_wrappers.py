@@ -29,10 +29,11 @@ from sessionlens.runtime import materialize
 
 SLICES = 64
 
+# A quote opens a value only after an equals sign; elsewhere it is a character like others, so a stray one doesn't hide the end of its tag.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|title|svg|iframe|textarea|select|object|canvas)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?/][^>]*>|<[a-z!/?][^<]*\Z|(?P<text>[^<]+|<)",
     re.I | re.S,
 )

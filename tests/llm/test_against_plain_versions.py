@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -271,3 +272,13 @@ def test_toxic_signs_are_fitted_in_little_memory():
     tracemalloc.stop()
     assert len(weights) > 1300 and peak < 160e6
     assert (toxicity.TRAINING_ROWS[1], toxicity.TRAINING_ROWS[0]) == (2500, 5000)
+
+
+def test_stray_quotes_hide_no_text_and_take_no_time():
+    pages = {"<p class=x'>one</p><p title='a>b' \">two</p><p alt=\"c>three</p>": ["one", "two", "three"], "<p 'a>one<p b=\"1\"'>two": ["one", "two"]}
+    for source, texts in pages.items():
+        assert [text for _, text, _ in page_wrappers.texts_by_path(source) if text] == texts
+    start = time.perf_counter()
+    assert sum(1 for _ in page_wrappers.texts_by_path("<p class=x'>a</p>" * 60_000)) == 60_000
+    assert sum(1 for _ in page_wrappers.texts_by_path("<p class='x>a</p>" * 60_000)) > 0
+    assert time.perf_counter() - start < 20

@@ -34,7 +34,7 @@ WHOLE_ROWS = {
 ONE_PER_ROW = {
     "quality": lambda docs, marks: line_quality.quality_verdicts(docs, marks),
     "toxicity": lambda docs, marks: toxicity.toxicity_verdicts(docs, marks),
-    "hosts": lambda docs, marks: host_rules.judge_documents(docs, ["doc_id"]),
+    "hosts": lambda docs, marks: host_rules.judge_documents(docs.withColumn("host", F.lit("h")), ["doc_id", "host"], host="host"),
     "groups": lambda docs, marks: simhash.simhash_components(docs),
     "shards": lambda docs, marks: sharding.shard_rows(docs, "doc_id", 4),
     "mix sizes": lambda docs, marks: source_mix.taken_words(docs),
@@ -53,9 +53,23 @@ def test_row_operators_keep_all_columns(spark, name):
     assert WHOLE_ROWS[name](odd_documents(spark, False), labels(spark, False)).count() == 0
 
 
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
-@pytest.mark.parametrize("name", ONE_PER_ROW)
+NEEDS_RANKS = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
+
+@pytest.mark.parametrize("name", [pytest.param(n, marks=NEEDS_RANKS) if n == "tokens" else n for n in ONE_PER_ROW])
 def test_reports_have_a_row_for_every_row(spark, name):
     docs = odd_documents(spark)
     assert ONE_PER_ROW[name](docs, labels(spark)).count() == docs.count()
     assert ONE_PER_ROW[name](odd_documents(spark, False), labels(spark, False)).count() == 0
+
+
+@NEEDS_RANKS
+def test_a_corpus_runs_from_documents_to_tokens(spark):
+    """The filters, the mix and the tokenizer one after the other, each on what the one before it kept."""
+    docs = odd_documents(spark)
+    for step in WHOLE_ROWS.values():
+        docs = step(docs, labels(spark))
+    tokens = byte_bpe.tokenize(docs, rank_file(), ["doc_id", "row"])
+    assert tokens.columns == ["doc_id", "row", "token_ids", "n_tokens", "restored"]
+    rows = tokens.collect()
+    assert rows and all(r["restored"] and len(r["token_ids"]) == r["n_tokens"] for r in rows)
