@@ -279,6 +279,6 @@ def test_stray_quotes_hide_no_text_and_take_no_time():
     for source, texts in pages.items():
         assert [text for _, text, _ in page_wrappers.texts_by_path(source) if text] == texts
     start = time.perf_counter()
-    assert sum(1 for _ in page_wrappers.texts_by_path("<p class=x'>a</p>" * 60_000)) == 60_000
-    assert sum(1 for _ in page_wrappers.texts_by_path("<p class='x>a</p>" * 60_000)) > 0
+    assert sum(text == "a" for _, text, _ in page_wrappers.texts_by_path("<p class=x'>a</p>" * 60_000)) == 60_000
+    assert any(text == "a" for _, text, _ in page_wrappers.texts_by_path("<p class='x>a</p>" * 60_000))
     assert time.perf_counter() - start < 20
