@@ -1,6 +1,6 @@
 """Run one stored task and print its report.
 
-    spark-submit --py-files sessionlens.zip run.py ...      (see README)
+    spark-submit --py-files sessionlens.zip sessionlens/__main__.py TASK_ID --folder /data/clicklog
     python -m sessionlens TASK_ID --folder /data/clicklog
     python -m sessionlens TASK_ID --database shop
 """
