@@ -12,6 +12,7 @@ import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -274,6 +275,24 @@ def test_toxic_signs_are_fitted_in_little_memory():
     assert (toxicity.TRAINING_ROWS[1], toxicity.TRAINING_ROWS[0]) == (2500, 5000)
 
 
+def test_toxic_labels_are_recovered_from_votes_alone():
+    """Voters of four languages, some that repeat others, and one that fires at random."""
+    rng = np.random.default_rng(3)
+    truth, language = rng.random(4000) < 0.1, rng.integers(0, 4, 4000)
+    own = [(truth & (language == k % 4) & (rng.random(4000) < 0.5)) | (rng.random(4000) < 0.0002) for k in range(32)]
+    votes = np.column_stack([*own, *own[:8], rng.random(4000) < 0.03]).astype(np.uint8)
+    posterior = toxicity.label_model(votes, 0.1)
+    assert (posterior[truth] > 0.5).mean() > 0.95
+    assert (posterior[~truth] > 0.5).mean() < 0.01
+
+
+def test_only_several_words_make_a_family():
+    # invented words for this test
+    assert toxicity.features({"grobnak"}) == {"grobnak", "grob*", "grobn*", "grobna*"}
+    assert toxicity.features({"grobnak", "grobul", "lamp"}, {"grob*", "grob**", "grobn**", "lamp"}) == {"grob*", "grob**", "lamp"}
+    assert "grob**" not in toxicity.features({"grobnak", "grobul"}, size=1000)
+
+
 def test_stray_quotes_hide_no_text_and_take_no_time():
     pages = {"<p class=x'>one</p><p title='a>b' \">two</p><p alt=\"c>three</p>": ["one", "two", "three"], "<p 'a>one<p b=\"1\"'>two": ["one", "two"]}
     for source, texts in pages.items():
