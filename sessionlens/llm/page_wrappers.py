@@ -8,9 +8,15 @@ thus stands once in the group of its parent, so a wrapper grows with the
 variety of a host's pages, not with their number or length.
 
 The wrapper then says which slots hold the article: those in an article
-element, or else, on pages without one, all that are not navigation, boilerplate
-by name, mostly links, or the same on every page.  Partial wrappers are merged per host in two steps,
-so no task reads all pages of a host.
+element, or in the innermost element that holds most of a page's text.  Where
+there is neither, they are all that are not navigation, boilerplate by name,
+mostly links, or the same on every page.
+
+Classes and ids that hardly any page of a host shares, such as one made for
+each page, say nothing of its templates.  They are left out before pages are
+aligned, so a wrapper has as many paths for a million pages as for a hundred.
+Partial wrappers are merged per host in two steps, so no task reads all pages
+of a host.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ import hashlib
 import html
 import json
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +35,8 @@ from sessionlens.llm.python_map import map_text
 from sessionlens.runtime import materialize
 
 SLICES = 64
+# A class or id belongs to a template if at least two pages, and one in so many pages of the host, have it.
+SHARED_BY = 1000
 
 # A quote opens a value only after an equals sign; elsewhere it is a character like others, so a stray one doesn't hide the end of its tag.
 _TOKEN = re.compile(
@@ -59,12 +68,34 @@ _BESIDE_NAMES = re.compile(
 # Names that say what a layout has, not what the element is: has-sidebar, comments-open.
 _STATES = re.compile(r"(?<![^ .])(?:(?:has|with|no|without)-[^ .]+|[^ .]+-(?:open|closed))(?![^ .])")
 _ARTICLE_NAMES = re.compile(r"(?:^|[ .])(?:articlebody|main)(?:$|[ .])")
+# Blocks of text; an element around them can be the one that holds the article.
+_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table figure figcaption details address hr".split())
 _LINKS = 0.6
 OR_ELSE = "|"
 
 
-def texts_by_path(source: str):
-    """Blocks of a page in order: (path of tags, text, length of its links).  Inline tags don't part a block."""
+def _split_names(attributes: str) -> list[str]:
+    return re.sub(r"\d+", "", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()).split()
+
+
+def page_names(source: str) -> list[str]:
+    """The distinct classes and ids of a page, without digits."""
+    return sorted(set(_split_names(source)))
+
+
+@lru_cache(maxsize=4096)
+def _general(name: str) -> str:
+    """What a name that no template shares still says: the word for boilerplate or for the article in it."""
+    name = _STATES.sub("", name)
+    found = _BESIDE_NAMES.search(name) or _BOILERPLATE_NAMES.search(name) or _ARTICLE_NAMES.search(name)
+    return found[0].strip("-_ .") if found else ""
+
+
+def texts_by_path(source: str, shared: frozenset[str] | None = None):
+    """Blocks of a page in order: (path of tags, text, length of its links).  Inline tags don't part a block.
+
+    Of classes and ids, only those in ``shared`` (None: all) are part of a path.
+    """
     path, words, linked, in_link = [], [], 0, 0
 
     def block():
@@ -97,8 +128,10 @@ def texts_by_path(source: str):
         if path and path[-1].split(".")[0] in _ENDS.get(name, ()):
             path.pop()
         if name not in _EMPTY:
-            named = " ".join("".join(m) for m in _NAMES.findall(token["attributes"]))
-            path.append(".".join([name, *re.sub(r"\d+", "", named.lower()).split()]))
+            names = _split_names(token["attributes"])
+            if shared is not None:
+                names = [n for n in (n if n in shared else _general(n) for n in names) if n]
+            path.append(".".join([name, *names]))
             yield tuple(path), None, 0
     if done := block():
         yield done
@@ -131,12 +164,12 @@ def _unify(node: dict, text) -> None:
         node["text"] = text if node["text"] is None else node["text"] if node["text"] == text else True
 
 
-def page_wrapper(source: str) -> dict:
+def page_wrapper(source: str, shared: frozenset[str] | None = None) -> dict:
     """The wrapper of a single page; its own repeated tags are aligned with each other."""
     root = new_node()
     root["n"] = 1
     open_nodes, names, last, seen = [root], [], [-1], [set()]
-    for path, text, links in texts_by_path(source):
+    for path, text, links in texts_by_path(source, shared):
         if text is None:
             depth = len(path) - 1
             del open_nodes[depth + 1 :], names[depth:], last[depth + 1 :], seen[depth + 1 :]
@@ -227,10 +260,24 @@ def _holds_main(key: str, node: dict) -> bool:
     return any((_main(name) and not _boilerplate(name, False)) or _holds_main(name, kid) for name, kid in node["kids"].items())
 
 
-def _weight(node: dict, in_article: bool) -> int:
-    """Length of the texts that differ between pages, without links and what is surely beside the article."""
-    own = node["chars"] - node["links"] if node["text"] is True or node["pages"] == 1 else 0
-    return own + sum(_weight(kid, in_article) for key, kid in node["kids"].items() if not _beside(key, in_article))
+def _weight(node: dict, in_article: bool, links: bool = False) -> int:
+    """Length of the texts that differ between pages, without what is surely beside the article and, unless asked for, links."""
+    own = node["chars"] - (0 if links else node["links"]) if node["text"] is True or node["pages"] == 1 else 0
+    return own + sum(_weight(kid, in_article, links) for key, kid in node["kids"].items() if not _beside(key, in_article))
+
+
+def _cores(node: dict, path: tuple, most: float, links: bool) -> list[tuple]:
+    """Paths of the innermost elements whose text, on a page that has them, is longer than ``most``.
+
+    Blocks of text and repeated elements are parts of such an element.
+    """
+    out = []
+    for key, kid in node["kids"].items():
+        tag = key.partition(".")[0]
+        if tag in _BLOCKS or kid["n"] > kid["in"] or _beside(key, False) or _weight(kid, False, links) <= most * kid["pages"]:
+            continue
+        out += _cores(kid, (*path, key), most, links) or ([] if tag in ("html", "body") else [(*path, key)])
+    return out
 
 
 def article_paths(wrapper: dict) -> list[str]:
@@ -239,8 +286,10 @@ def article_paths(wrapper: dict) -> list[str]:
     A host's pages may follow several templates, so each page takes the first
     list of which it has an element: the article elements, then those in a
     layout with a boilerplate name, then the slots, then texts that only some
-    pages have.  An element with a boilerplate name is a layout if it holds the
-    main element or most of the text.
+    pages have, then lists of links.  An element with a boilerplate name is a
+    layout if it holds the main element or most of the text.  Within an article
+    element, or an element that holds most of a page's text, lists of links and
+    texts that all pages share belong to the article.
     """
 
     def layout(key: str, kid: dict, around: dict, sure: bool, by_page: bool) -> bool:
@@ -270,15 +319,24 @@ def article_paths(wrapper: dict) -> list[str]:
         if node["text"] is not None and (sure or not (constant or node["links"] > _LINKS * node["chars"])):
             out.append("/".join(path))
         for key, kid in node["kids"].items():
-            mostly_links = _total(kid, "links") > _LINKS * max(_total(kid, "chars"), 1)
+            below = (*path, key)
+            mostly_links = below not in on_the_way and _total(kid, "links") > _LINKS * max(_total(kid, "chars"), 1)
             if (sure or not mostly_links) and (not _boilerplate(key, sure) or layout(key, kid, around, sure, by_page)):
-                out += kept(kid, (*path, key), around, sure, frame, by_page)
+                out += kept(kid, below, around, sure or below in cores, frame, by_page)
         return out
 
+    def links_alone(node: dict, path: tuple) -> list[str]:
+        own = ["/".join(path)] if node["text"] is True else []
+        return own + [p for key, kid in node["kids"].items() if not _boilerplate(key, False) for p in links_alone(kid, (*path, key))]
+
     pages = wrapper["pages"]
+    only_links = not _weight(wrapper, False)
+    cores = set(_cores(wrapper, (), _weight(wrapper, False, only_links) / pages / 2, only_links))
+    on_the_way = {core[:end] for core in cores for end in range(1, len(core) + 1)}
     lists = [[p for path, node in roots(wrapper, (), layouts) for p in kept(node, path, node, True, pages + 1)] for layouts in (False, True)]
     some, all_pages = (2, max(pages, 2)) if _has_slot(wrapper) else (pages + 1, pages + 1)
     lists += [kept(wrapper, (), wrapper, False, some), kept(wrapper, (), wrapper, False, all_pages, True)]
+    lists.append(links_alone(wrapper, ()))
     return [p for paths in lists if paths for p in (OR_ELSE, *paths)][1:]
 
 
@@ -297,19 +355,39 @@ def _merge(wrappers: DataFrame, keys: list[str]) -> DataFrame:
     return wrappers.groupBy(*keys).applyInArrow(merged, wrappers.select(*keys, "wrapper").schema)
 
 
+def shared_names(pages: DataFrame) -> DataFrame:
+    """(host, names) from rows (host, html): the classes and ids that belong to a host's templates, one a line.
+
+    A name needs a share of the pages, so a host has at most ``SHARED_BY``
+    times as many of them as a page.
+    """
+    named = map_text(pages, ["host"], "html", lambda source: (["", *page_names(source)],), "names array<string>")
+    counts = named.select("host", F.explode("names").alias("name")).groupBy("host", "name").agg(F.count(F.lit(1)).alias("n"))
+    # every page has the empty name, which thus counts the pages
+    total = counts.where(F.col("name") == "").select("host", F.col("n").alias("pages"))
+    enough = F.greatest(F.least(F.lit(2), F.col("pages")), F.col("pages") / SHARED_BY)
+    shared = counts.join(total, "host").where(F.col("n") >= enough)
+    return shared.groupBy("host").agg(F.array_join(F.array_sort(F.collect_list("name")), "\n").alias("names"))
+
+
+@lru_cache(maxsize=256)
+def _lines(text: str) -> frozenset[str]:
+    return frozenset(text.split("\n"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, expression, paths) from rows (host, html): each host's wrapper and where its article is."""
+    """(host, expression, paths) from rows (host, html, names): each host's wrapper and where its article is."""
 
     def partial(batches):
         for batch in batches:
             hosts: dict[str, dict] = {}
-            for host, source in zip(batch.column(0), batch.column(1)):
-                wrapper = page_wrapper(source.as_py() or "")
+            for host, source, names in zip(*batch.columns):
+                wrapper = page_wrapper(source.as_py() or "", _lines(names.as_py() or ""))
                 host = host.as_py()
                 hosts[host] = align(hosts[host], wrapper) if host in hosts else wrapper
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array([json.dumps(w, ensure_ascii=False) for w in hosts.values()], pa.string())], ["host", "wrapper"])
 
-    parts = pages.select("host", "html").mapInArrow(partial, "host string, wrapper string")
+    parts = pages.select("host", "html", "names").mapInArrow(partial, "host string, wrapper string")
     sliced = _merge(parts.withColumn("slice", F.spark_partition_id() % SLICES), ["host", "slice"])
 
     def described(text: str) -> tuple:
@@ -319,11 +397,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return map_text(_merge(sliced.drop("slice"), ["host"]), ["host"], "wrapper", described, "expression string, paths string")
 
 
-def main_text(source: str, paths: str) -> str:
+def main_text(source: str, paths: str, shared: frozenset[str] | None = None) -> str:
     """The texts at the article's paths, in page order, joined by one space."""
-    blocks = [("/".join(path), text) for path, text, _ in texts_by_path(source)]
-    for wanted in paths.split(f"\n{OR_ELSE}\n"):
-        wanted = set(wanted.split("\n"))
+    blocks = [("/".join(path), text) for path, text, _ in texts_by_path(source, shared)]
+    for wanted in map(_lines, paths.split(f"\n{OR_ELSE}\n")):
         if any(path in wanted for path, _ in blocks):
             return " ".join(text for path, text in blocks if text is not None and path in wanted)
     return ""
@@ -336,12 +413,14 @@ def extract_main_text(pages: DataFrame, keep: list[str]) -> DataFrame:
     wrapper.  Repeated rows give repeated results.
     """
     hosted = pages.select(*keep, host_of(pages["url"]).alias("page_host"), pages["html"].alias("page_html"))
-    wrappers = materialize(infer_wrappers(hosted.select(F.col("page_host").alias("host"), F.col("page_html").alias("html"))), "wrappers")
-    paths = wrappers.select(F.col("host").alias("page_host"), F.col("paths").alias("article_paths"))
+    sources = hosted.select(F.col("page_host").alias("host"), F.col("page_html").alias("html"))
+    names = materialize(shared_names(sources), "page_names")
+    wrappers = infer_wrappers(sources.join(names, "host", "left"))
+    paths = materialize(wrappers.join(names, "host").select(F.col("host").alias("page_host"), F.col("paths").alias("article_paths"), F.col("names").alias("page_names")), "wrappers")
     joined = hosted.join(paths, "page_host", "left")
 
-    def extract(source: str, wanted: str) -> tuple:
-        text = main_text(source, wanted)
+    def extract(source: str, wanted: str, shared: str) -> tuple:
+        text = main_text(source, wanted, _lines(shared))
         return text, len(text)
 
-    return map_text(joined, keep, ["page_html", "article_paths"], extract, "text string, n_chars long")
+    return map_text(joined, keep, ["page_html", "article_paths", "page_names"], extract, "text string, n_chars long")

@@ -246,6 +246,41 @@ def test_a_layout_named_after_boilerplate_keeps_its_article(layout):
     assert host_texts(pages[:1]) == stories[:1]
 
 
+FRAME = "<body><div class=top><a href=/>Home</a> <a href=/all>All pages</a></div>{}<div>Same everywhere</div></body>"
+
+
+def test_lists_of_links_and_sentences_on_all_pages_stay_in_the_article():
+    def reading(i):
+        return "".join(f"<li><a href=/{i}/{k}>Book {i} {k}</a></li>" for k in range(5))
+
+    def books(i):
+        return " ".join(f"Book {i} {k}" for k in range(5))
+
+    lists = [FRAME.format(f"<div class=content><ul>{reading(i)}</ul></div>") for i in range(3)]
+    assert host_texts(lists) == [books(i) for i in range(3)]
+    stories = [f"Story {i} is told at some length, from its start to its end." for i in range(4)]
+    mixed = [FRAME.format(f"<div class=content><p>{s}</p><h2>Sources</h2><p>Written by our own staff.</p></div>") for s in stories]
+    want = [f"{s} Sources Written by our own staff." for s in stories]
+    assert host_texts(mixed + lists[:1]) == [*want, books(0)]
+    elsewhere = FRAME.format(f"<div class=books><ul>{reading(7)}</ul></div>") + FRAME.format("")
+    assert host_texts([*mixed, elsewhere, elsewhere.replace("Book 7", "Book 8")])[4:] == [books(7), books(8)]
+
+
+def test_names_made_for_one_page_add_no_paths(spark):
+    def page(i):
+        key = "".join(chr(97 + (i >> 4 * k) % 16) for k in range(3))
+        return FRAME.format(f"<div id=n{key} class=content><p id=p{key}>Story {i} goes on for a while.</p></div><div class='comments-{key}'><p>a reply {i}</p></div>")
+
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(600)], "page_id long, url string, html string")
+    texts = page_wrappers.extract_main_text(pages, ["page_id"]).collect()
+    assert {(r["page_id"], r["text"]) for r in texts} == {(i, f"Story {i} goes on for a while.") for i in range(600)}
+    hosted = pages.selectExpr("'a' AS host", "html")
+    names = page_wrappers.shared_names(hosted)
+    assert [r["names"] for r in names.collect()] == ["\ncontent\ntop"]
+    (wrapper,) = page_wrappers.infer_wrappers(hosted.join(names, "host")).collect()
+    assert len(wrapper["paths"].split("\n")) < 20
+
+
 def test_classifiers_hold_on_unseen_rows(spark):
     rng = random.Random(8)
     texts, marks = [], []
