@@ -5,8 +5,8 @@ cell to each shard is then drawn, as a uniform shuffle of all rows would have
 it: a matrix of counts whose rows add up to the cells and whose columns add up
 to the shards.  Each cell is put in random order and cut by its row of the
 matrix, the pieces change places, and each shard is put in random order again.
-Only cell counts reach the driver, and no step needs all rows of a shard in
-one task.
+Only cell counts reach the driver.  Cells and shards are sorted in parts whose
+number follows the size of the table, so no step needs all rows of one in a task.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sessionlens.llm.native import random_key
 from sessionlens.runtime import materialize
 
+# Cells and shards are sorted in parts of about so many rows, however large the table is.
+ROWS_SORTED_AT_ONCE = 4000
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
     """How many of ``draws`` items taken from ``good`` + ``bad`` without putting back are good.
@@ -71,7 +73,7 @@ def exchange_counts(cells: list[int], shards: int, seed: int) -> list[list[int]]
     return matrix
 
 
-def shard_rows(df: DataFrame, key: str, shards: int, seed: int = 29, cells: int = 512, blocks: int = 64) -> DataFrame:
+def shard_rows(df: DataFrame, key: str, shards: int, seed: int = 29, cells: int = 512, sorted_at_once: int = ROWS_SORTED_AT_ONCE) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard) to every row.
 
     The order is random but the same in each run for the same rows.  Rows that
@@ -82,28 +84,41 @@ def shard_rows(df: DataFrame, key: str, shards: int, seed: int = 29, cells: int
     spark = df.sparkSession
     columns = [c for c in df.columns if c not in ("shard", "slot")]
     everything = [F.col("row")[c] for c in columns]
-    df = df.select(F.struct(*columns).alias("row"))
+    rows = df.count()
+
+    def block(order: Column, groups: int) -> Column:
+        """One of as many parts of a group as keep each near ``sorted_at_once`` rows."""
+        return F.pmod(F.shiftright(order, 32), F.lit(1 + rows // (groups * sorted_at_once)))
+
     cell = F.pmod(random_key(seed, F.col("row")[key], *everything), F.lit(cells)).cast("int")
-    counts = dict(df.groupBy(cell.alias("cell")).count().collect())
+    dealt = (
+        df.select(F.struct(*columns).alias("row"))
+        .select("row", cell.alias("shard_cell"), random_key(seed + 1, *everything).alias("shard_order"))
+        .withColumn("shard_block", block(F.col("shard_order"), cells))
+    )
+    sizes = materialize(dealt.groupBy("shard_cell", "shard_block").agg(F.count(F.lit(1)).alias("n")), "shard_cells")
+    counts = dict(sizes.groupBy("shard_cell").agg(F.sum("n")).collect())
     matrix = exchange_counts([counts.get(c, 0) for c in range(cells)], shards, seed)
     ends = [(c, [sum(row[: s + 1]) for s in range(shards)]) for c, row in enumerate(matrix)]
     cuts = spark.createDataFrame(ends, "shard_cell int, shard_ends array<bigint>")
-    within = Window.partitionBy("shard_cell").orderBy(random_key(seed + 1, *everything))
-    dealt = df.withColumn("shard_cell", cell).withColumn("shard_place", F.row_number().over(within)).join(cuts, "shard_cell")
     shard = F.size(F.filter("shard_ends", lambda end: end < F.col("shard_place")))
     order = random_key(seed + 2, *everything)
     exchanged = materialize(
-        dealt.select("row", shard.alias("shard"), order.alias("shard_order"), F.pmod(F.shiftright(order, 50), F.lit(blocks)).alias("shard_block")),
+        _placed(dealt, sizes, "shard_cell").join(cuts, "shard_cell")
+        .select("row", shard.alias("shard"), order.alias("shard_order"))
+        .withColumn("shard_block", block(F.col("shard_order"), shards)),
         "shards",
     )
     sizes = exchanged.groupBy("shard", "shard_block").agg(F.count(F.lit(1)).alias("n"))
-    offset = F.sum("n").over(Window.partitionBy("shard").orderBy("shard_block")) - F.col("n")
-    offsets = sizes.select("shard", "shard_block", offset.alias("shard_offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "shard_block").orderBy("shard_order"))
-    return (
-        exchanged.withColumn("shard_place", place).join(offsets, ["shard", "shard_block"])
-        .select("row.*", "shard", (F.col("shard_offset") + F.col("shard_place") - 1).alias("slot"))
-    )
+    return _placed(exchanged, sizes, "shard").select("row.*", "shard", (F.col("shard_place") - 1).alias("slot"))
+
+
+def _placed(df: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
+    """Add ``shard_place``, from 1 in each group, by block and then by order; only blocks are sorted, and ``sizes`` says where each starts."""
+    start = F.sum("n").over(Window.partitionBy(group).orderBy("shard_block")) - F.col("n")
+    starts = sizes.select(group, "shard_block", start.alias("shard_start"))
+    within = F.row_number().over(Window.partitionBy(group, "shard_block").orderBy("shard_order"))
+    return df.withColumn("shard_within", within).join(starts, [group, "shard_block"]).withColumn("shard_place", F.col("shard_start") + F.col("shard_within"))
 
 
 def write_shards(df: DataFrame, key: str, shards: int, path: str) -> None:
