@@ -22,9 +22,10 @@ from sessionlens.llm.python_map import map_text
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.7
-# Most labelled rows used for fitting, by label, and most lines taken of each.
+# Most labelled rows used for fitting, by label.  All of their lines are used.
 TRAINING_ROWS = {1: 1500, 0: 1500}
-TRAINING_LINES = 60
+# The chain is fitted on successive pieces of so many lines, so that long texts need no padding in short ones.
+PIECE_LINES = 20
 _MEASURES = 10
 
 _CLASS = np.zeros(256, np.uint8)
@@ -138,42 +139,53 @@ def _fit_scale(share: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def fit_texts(measured: list[tuple[np.ndarray, np.ndarray]], label: np.ndarray) -> LineField:
+    """Fit the field to the measures and lengths of all lines of some texts with labels 0 and 1."""
+    pieces = [(doc, start) for doc, (_, lengths) in enumerate(measured) for start in range(0, len(lengths), PIECE_LINES)]
+    owner = np.array([doc for doc, _ in pieces])
+    longest = min(PIECE_LINES, max(len(lengths) for _, lengths in measured))
+    x, used, weight = np.zeros((len(pieces), longest, 3 * _MEASURES)), np.zeros((len(pieces), longest), bool), np.zeros((len(pieces), longest))
+    at = 0
+    for measures, lengths in measured:
+        rows = with_neighbours(measures)
+        for start in range(0, len(lengths), PIECE_LINES):
+            n = min(PIECE_LINES, len(lengths) - start)
+            x[at, :n], used[at, :n], weight[at, :n] = rows[start : start + n], True, lengths[start : start + n]
+            at += 1
+    own = label[owner][:, None]
+    y = np.repeat(own, longest, axis=1).astype(float)
+    field = _fit_chain(x, used, y)
+    for _ in range(2):
+        good, _ = field.marginals(x, used)
+        lowest = np.full(len(measured), 2.0)
+        np.minimum.at(lowest, owner, np.where(used, good, 2).min(axis=1))
+        # a bad document keeps at least its worst line
+        y = np.where((own == 0) & (good > 0.5) & (good != lowest[owner][:, None]), 1.0, own)
+        field = _fit_chain(x, used, y)
+    good, _ = field.marginals(x, used)
+    field.scale = _fit_scale(np.bincount(owner, (good * weight).sum(axis=1)) / np.bincount(owner, weight.sum(axis=1)), label)
+    return field
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> LineField:
-    """Fit the field to a bounded sample of labelled documents.
+    """Fit the field to all lines of a bounded sample of labelled documents.
 
     Without labels of both kinds a fixed field decides, which dislikes
     symbols, capitals and repetition.
     """
     sample, _ = training_sample(docs, labels, "quality", TRAINING_ROWS, FOLDS, HELD_OUT_FOLD)
 
-    def window(text: str) -> tuple:
+    def measured(text: str) -> tuple:
         measures, lengths = line_measures(text)
-        start = (len(text) * 7919) % max(len(lengths) - TRAINING_LINES, 1)
-        part = slice(start, start + TRAINING_LINES)
-        return with_neighbours(measures)[part].astype("<f8").tobytes(), lengths[part].tobytes()
+        return measures.astype("<f4").tobytes(), lengths.astype("<f4").tobytes()
 
-    rows = map_text(sample, ["label"], "text", window, "measures binary, lengths binary").distinct().collect()
+    rows = map_text(sample, ["label"], "text", measured, "measures binary, lengths binary").distinct().collect()
     label = np.array([row["label"] for row in rows])
     if not len(label) or label.min() == label.max():
         dislikes = np.zeros(3 * _MEASURES)
         dislikes[:_MEASURES] = (-8, -6, 0, -8, -8, -8, 0, -2, 0, 3)
         return LineField(dislikes, np.array([[1.0, 0.0], [0.0, 1.0]]), (8.0, -4.0))
-    lengths = [np.frombuffer(row["lengths"]) for row in rows]
-    longest = max(map(len, lengths))
-    x, used, weight = np.zeros((len(rows), longest, 3 * _MEASURES)), np.zeros((len(rows), longest), bool), np.zeros((len(rows), longest))
-    for i, row in enumerate(rows):
-        n = len(lengths[i])
-        x[i, :n], used[i, :n], weight[i, :n] = np.frombuffer(row["measures"], "<f8").reshape(n, -1), True, lengths[i]
-    y = np.repeat(label[:, None], longest, axis=1).astype(float)
-    field = _fit_chain(x, used, y)
-    for _ in range(2):
-        good, _ = field.marginals(x, used)
-        worst = good == np.where(used, good, 2).min(axis=1, keepdims=True)
-        y = np.where((label[:, None] == 0) & (good > 0.5) & ~worst, 1.0, label[:, None])
-        field = _fit_chain(x, used, y)
-    good, _ = field.marginals(x, used)
-    field.scale = _fit_scale((good * weight).sum(axis=1) / weight.sum(axis=1), label)
-    return field
+    return fit_texts([(np.frombuffer(row["measures"], "<f4").reshape(-1, _MEASURES), np.frombuffer(row["lengths"], "<f4")) for row in rows], label)
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import math
 import os
 import random
@@ -124,6 +125,14 @@ def test_shards_are_even_and_gapless(spark):
         assert slots == list(range(1001 // 7 + (shard < 1001 % 7)))
 
 
+def test_shards_sorted_in_parts_are_as_even_and_well_mixed(spark):
+    placed = sharding.shard_rows(spark.range(6000).withColumnRenamed("id", "doc_id"), "doc_id", 3, cells=4, sorted_at_once=100).collect()
+    assert sorted(r["doc_id"] for r in placed) == list(range(6000))
+    assert sorted((r["shard"], r["slot"]) for r in placed) == [(shard, slot) for shard in range(3) for slot in range(2000)]
+    # the mean place of the first thousand ids is that of all, within five standard errors
+    assert abs(np.mean([r["slot"] for r in placed if r["doc_id"] < 1000]) - 999.5) < 5 * 577 / 1000**0.5
+
+
 def test_whole_documents_change_places(spark, tmp_path, monkeypatch):
     documents(spark, [f"text {i}" for i in range(50)] + [None]).write.parquet(str(tmp_path / "documents.parquet"))
     sharded, plain = [], sharding.shard_rows
@@ -298,6 +307,31 @@ def test_classifiers_hold_on_unseen_rows(spark):
         assert right >= 0.95 * len(unseen)
 
 
+def test_line_probabilities_match_all_labellings():
+    rng = np.random.default_rng(5)
+    field = line_quality.LineField(rng.normal(size=30), rng.normal(size=(2, 2)))
+    measures = rng.normal(size=(7, 10)) / 3
+    scores = line_quality.with_neighbours(measures) @ field.unary
+    total, good = 0.0, np.zeros(7)
+    for labelling in itertools.product((0, 1), repeat=7):
+        weight = math.exp(np.dot(labelling, scores) + sum(field.moves[a, b] for a, b in itertools.pairwise(labelling)))
+        total += weight
+        good += weight * np.array(labelling)
+    assert np.allclose(field.good_lines(measures), good / total)
+    assert np.allclose(field.marginals(line_quality.with_neighbours(measures)[None], np.ones((1, 7), bool))[0][0], good / total)
+
+
+def test_bad_lines_far_down_a_text_are_learned():
+    rng = random.Random(4)
+    clean = ["\n".join(prose(rng, 9) + "." for _ in range(90)) for _ in range(40)]
+    # made-up junk lines for this test
+    junk = "\n".join("### ||| $$$ " + prose(rng, 2).upper() for _ in range(40))
+    texts = [text + "\n" + junk if i % 2 else text for i, text in enumerate(clean)]
+    field = line_quality.fit_texts([line_quality.line_measures(t) for t in texts], np.array([1 - i % 2 for i in range(40)]))
+    assert all((field.quality(text) > 0.5) == (i % 2 == 0) for i, text in enumerate(texts))
+    assert field.quality(junk) < 0.1
+
+
 def test_toxic_signs_are_fitted_in_little_memory():
     # invented words for this test
     rng = random.Random(9)
