@@ -362,7 +362,7 @@ def shared_names(pages: DataFrame) -> DataFrame:
     times as many of them as a page.
     """
     named = map_text(pages, ["host"], "html", lambda source: (["", *page_names(source)],), "names array<string>")
-    counts = named.select("host", F.explode("names").alias("name")).groupBy("host", "name").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(named.select("host", F.explode("names").alias("name")).groupBy("host", "name").agg(F.count(F.lit(1)).alias("n")), "name_counts")
     # every page has the empty name, which thus counts the pages
     total = counts.where(F.col("name") == "").select("host", F.col("n").alias("pages"))
     enough = F.greatest(F.least(F.lit(2), F.col("pages")), F.col("pages") / SHARED_BY)
