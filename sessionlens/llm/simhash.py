@@ -108,17 +108,22 @@ def _first_chain(a: str, b: str) -> Column:
 
 
 def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints, enough to connect all that differ in at most four bits."""
+    """Pairs (a, b) of distinct fingerprints, enough to connect all that differ in at most four bits.
+
+    Each fingerprint has 69 keys, which Spark's size estimates don't count.  The
+    joins are therefore told to merge: a small table of fingerprints would
+    otherwise be broadcast with all its keys, through the driver's memory.
+    """
     exact = _keys(fingerprints, [p for p in _probes() if p[2] == 0])
     probing = _keys(fingerprints, _probes())
     lowest = exact.groupBy("first", "bits").agg(F.min("fingerprint").alias("lowest"))
     near = _distance("fingerprint", "lowest") <= MAX_DISTANCE
-    exact, probing = (x.join(lowest, ["first", "bits"]).withColumn("near", near) for x in (exact, probing))
+    exact, probing = (x.join(lowest.hint("merge"), ["first", "bits"]).withColumn("near", near) for x in (exact, probing))
     stars = probing.where(F.col("near") & (F.col("fingerprint") != F.col("lowest"))).select(F.col("fingerprint").alias("a"), F.col("lowest").alias("b"))
     left = exact.select("first", "bits", F.col("fingerprint").alias("a"), F.col("near").alias("a_near"))
     right = probing.select("first", "bits", F.col("fingerprint").alias("b"), F.col("near").alias("b_near"))
     pairs = left.join(
-        right,
+        right.hint("merge"),
         (left["first"] == right["first"]) & (left["bits"] == right["bits"]) & (F.col("a") < F.col("b"))
         & ~(F.col("a_near") & F.col("b_near")) & (_distance("a", "b") <= MAX_DISTANCE) & (_first_chain("a", "b") == left["first"]),
     ).select("a", "b")

@@ -91,6 +91,13 @@ def test_groups_match_all_pairs_of_fingerprints(spark):
     assert [got[p] for _, p in signed] == root
 
 
+def test_keys_of_fingerprints_are_never_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    links = simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "prints")))
+    # the table itself is small, but each row has 69 keys
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprint_bits_are_majorities():
     text = "The Lamp  stood\tby the window and the Rain went on"
     words = text.lower().split()
