@@ -50,6 +50,24 @@ def test_tokens_match_the_reference_encoder():
         assert own.decode(ids) == text.encode()
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_short_and_long_pieces_merge_alike_and_the_cache_stays_small(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        coder = byte_bpe.ByteBpe(file.read())
+    rng = random.Random(8)
+    # made-up words
+    words = ["".join(rng.choices("aeinorst é金'", k=rng.randint(1, 20))) for _ in range(3000)]
+    for word in words:
+        single = [coder.bytes[byte] for byte in word.encode()]
+        assert coder._merge_short(list(single)) == (coder._merge_long(list(single)) if len(single) > 1 else single)
+    text = " ".join(words)
+    ids = coder.encode(text)
+    monkeypatch.setattr(byte_bpe, "_CACHED", 100)
+    coder.stretches.clear()
+    assert coder.encode(text) == ids and coder.decode(ids) == text.encode()
+    assert len(coder.stretches) <= 100
+
+
 def test_text_counts_match_a_plain_count(spark):
     rng = random.Random(1)
     texts = [prose(rng, n) for n in (0, 1, 2, 3, 4, 60, 400)] + ["a b a b a b", "x\nx\n\n y \nx", "a|b $ <c>", "a a a a"]
