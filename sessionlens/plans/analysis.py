@@ -9,7 +9,8 @@ once into partial profiles per (log date, session).  Each runnable task is
 expanded into the log dates it covers.  A session with rows on one date only is
 tested against the tasks of that date in place; only sessions of several dates
 are merged per (task, session), so that every task sees exactly the sessions
-cut to its own range.
+cut to its own range.  Where only counts are asked for, ``task_counts`` finds them
+without a row for each task and session.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from sessionlens.operators.sessions import (
     session_partials,
 )
 from sessionlens.operators.products import category_action_counts
+from sessionlens.plans.task_counts import CRITERIA, task_counts
 from sessionlens.plans.tasks import load_criteria, runnable_tasks
 from sessionlens.runtime import BROADCAST_MAX_ROWS, fits_broadcast, materialize
 from sessionlens.schemas import ENRICHED_COLUMNS, USER_COLUMNS
@@ -299,17 +301,6 @@ def _many_date_flags(partials: DataFrame, users: DataFrame, task_dates: DataFram
     return _with_flags(merged.join(users.select("user_id", *USER_COLUMNS), "user_id").join(crit_side, "task_id"))
 
 
-def _task_flags(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per runnable task and joined session: its lengths, whether each criterion passes, and whether all do."""
-    partials, task_dates = _with_dates(_date_partials(actions)), _task_dates(tasks, actions)
-    columns = ["task_id", "session_id", "visit_length", "step_length", *[f"pass_{n}" for n in CRITERIA], "passes"]
-    parts = [flags(partials, users, task_dates).select(*columns) for flags in (_one_date_flags, _many_date_flags)]
-    return parts[0].unionByName(parts[1])
-
-
-CRITERIA = ["age", "professionals", "cities", "sex", "keywords", "categories"]
-
-
 def session_analysis_all_tasks(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Selected sessions of every runnable task, keyed by ``task_id``.
 
@@ -363,11 +354,7 @@ def session_counts_by_task(actions: DataFrame, users: DataFrame, tasks: DataFram
 
     Runnable tasks whose range holds no joined session appear with zeros.
     """
-    counts = (
-        _task_flags(actions, users, tasks)
-        .groupBy("task_id")
-        .agg(F.count(F.lit(1)).alias("sessions_before"), F.count_if("passes").alias("sessions_after"))
-    )
+    counts = task_counts(actions, users, tasks).select("task_id", "sessions_before", "sessions_after")
     ids = runnable_tasks(tasks).where(F.col("reason").isNull()).select("task_id")
     return ids.join(counts, "task_id", "left").select(
         "task_id",
@@ -378,11 +365,7 @@ def session_counts_by_task(actions: DataFrame, users: DataFrame, tasks: DataFram
 
 def filter_selectivity(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per runnable task and active criterion: joined sessions kept by that criterion alone."""
-    counts = (
-        _task_flags(actions, users, tasks)
-        .groupBy("task_id")
-        .agg(F.count(F.lit(1)).alias("sessions_before"), *[F.count_if(f"pass_{n}").alias(f"kept_{n}") for n in CRITERIA])
-    )
+    counts = task_counts(actions, users, tasks)
     runnable = runnable_tasks(tasks).where(F.col("reason").isNull())
     active = runnable.select(
         "task_id",
@@ -540,12 +523,11 @@ _MEASURES = [("visit_length", VISIT_LENGTH_RANGES), ("step_length", STEP_LENGTH_
 def session_length_distribution_by_task(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """The length distribution of every runnable task's selected sessions, in one job.
 
-    Built on the flag-based all-tasks plan: one aggregation per task over its
-    selected (task, session) rows.  Tasks selecting nothing do not appear.
+    The lengths are counted where the sessions are tested.  Tasks selecting
+    nothing do not appear.
     """
-    selected = _task_flags(actions, users, tasks).where("passes")
-    counts = selected.groupBy("task_id").agg(*_length_counts(_MEASURES))
-    return counts.select("task_id", "_all", F.inline(_length_entries(_MEASURES))).select(
+    counts = task_counts(actions, users, tasks, _MEASURES).where(F.col("sessions_after") > 0)
+    return counts.select("task_id", F.col("sessions_after").alias("_all"), F.inline(_length_entries(_MEASURES))).select(
         "task_id",
         "measure",
         "bucket",

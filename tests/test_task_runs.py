@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from sessionlens import jobs
-from sessionlens.plans import analysis
+from sessionlens.plans import analysis, task_counts
 from sessionlens.sources import tables
 
 
@@ -50,6 +50,15 @@ def test_salted_date_join_matches_broadcast(spark, data_root):
     assert broadcast == salted and len(broadcast) > 0
 
 
+def test_counts_do_not_depend_on_the_blocks(spark, data_root, monkeypatch):
+    actions, users, tasks, _ = _tables(spark, data_root)
+    users = users.unionByName(users.limit(20))
+    whole = analysis.filter_selectivity(actions, users, tasks).collect()
+    monkeypatch.setattr(task_counts, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(task_counts, "BLOCK_TASKS", 5)
+    assert sorted(analysis.filter_selectivity(actions, users, tasks).collect()) == sorted(whole) and whole
+
+
 def test_export_round_trip(spark, data_root):
     from pyspark.sql import functions as F
 
