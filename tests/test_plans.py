@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
+import pytest
+
+from sessionlens import jobs
+from sessionlens.operators import paths
 from sessionlens.operators.criteria import filter_date_range
-from sessionlens.plans import analysis
+from sessionlens.plans import analysis, session_table
 from sessionlens.plans.tasks import load_criteria
 from sessionlens.sources import tables
+from tests.small_tables import small_tables
 
 
 def plan_of(df) -> str:
@@ -51,3 +57,9 @@ def test_sessions_of_one_date_are_not_shuffled_by_task(spark, data_root):
     partials = analysis._with_dates(analysis._date_partials(actions))
     assert "hashpartitioning(task_id" not in plan_of(analysis._one_date_flags(partials, users, task_dates))
     assert "hashpartitioning(task_id" in plan_of(analysis._many_date_flags(partials, users, task_dates))
+
+
+@pytest.mark.parametrize("name", ["filter_selectivity", "session_counts_by_task", "session_length_distribution_by_task"])
+def test_counts_by_task_make_no_row_for_a_task_and_session(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, small_tables(spark)))
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search(r"hashpartitioning\(task_id#\d+L?, session_id", plan)

@@ -8,6 +8,7 @@ import tempfile
 from sessionlens import jobs
 from sessionlens.plans import analysis, task_counts
 from sessionlens.sources import tables
+from tests.small_tables import small_tables
 
 
 def _tables(spark, root):
@@ -50,13 +51,14 @@ def test_salted_date_join_matches_broadcast(spark, data_root):
     assert broadcast == salted and len(broadcast) > 0
 
 
-def test_counts_do_not_depend_on_the_blocks(spark, data_root, monkeypatch):
-    actions, users, tasks, _ = _tables(spark, data_root)
-    users = users.unionByName(users.limit(20))
-    whole = analysis.filter_selectivity(actions, users, tasks).collect()
-    monkeypatch.setattr(task_counts, "BLOCK_ROWS", 100)
+def test_counts_do_not_depend_on_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(task_counts, "BLOCK_ROWS", 40)
     monkeypatch.setattr(task_counts, "BLOCK_TASKS", 5)
-    assert sorted(analysis.filter_selectivity(actions, users, tasks).collect()) == sorted(whole) and whole
+    d = small_tables(spark)
+    counts = {r["task_id"]: r[1:] for r in jobs.session_counts_by_task(spark, d).collect()}
+    assert len(counts) == 14 and any(after for _, after in counts.values())
+    for task_id in range(0, 14, 3):
+        assert counts[task_id] == tuple(jobs.session_counts(spark, d, task_id).first())
 
 
 def test_export_round_trip(spark, data_root):
