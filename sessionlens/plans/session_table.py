@@ -11,6 +11,7 @@ from sessionlens.functions import utc_text
 from sessionlens.operators.profile_history import current_profiles, user_profile_history
 from sessionlens.operators.quality import dedupe_actions
 from sessionlens.operators.sessions import aggregate_sessions, enrich_sessions
+from sessionlens.runtime import materialize
 from sessionlens.schemas import ENRICHED_SCHEMA
 from sessionlens.sources.ingest import load_actions, read_accepted_actions
 
@@ -22,7 +23,7 @@ def build_session_table(actions: DataFrame, versions: DataFrame, table_dir: str)
     the sessions are built, so ``step_length`` counts what happened.  Everything
     is written under ``table_dir``; a second run replaces it.
     """
-    load_actions(dedupe_actions(actions), table_dir)
+    load_actions(materialize(dedupe_actions(actions), "distinct_actions"), table_dir)  # loading reads them several times
     kept = read_accepted_actions(actions.sparkSession, table_dir).withColumn("action_time", utc_text(F.col("action_time")))
     owners = current_profiles(user_profile_history(versions))
     enrich_sessions(aggregate_sessions(kept), owners).write.mode("overwrite").parquet(os.path.join(table_dir, "sessions"))

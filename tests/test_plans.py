@@ -63,3 +63,10 @@ def test_sessions_of_one_date_are_not_shuffled_by_task(spark, data_root):
 def test_counts_by_task_make_no_row_for_a_task_and_session(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, small_tables(spark)))
     assert "FlatMapCoGroupsInArrow" in plan and not re.search(r"hashpartitioning\(task_id#\d+L?, session_id", plan)
+
+
+def test_log_is_deduplicated_once_for_the_session_table(spark, monkeypatch):
+    plans, load = [], session_table.load_actions
+    monkeypatch.setattr(session_table, "load_actions", lambda raw, out: (plans.append(plan_of(raw)), load(raw, out)))
+    assert jobs.clean_session_table(spark, small_tables(spark)).count() > 0
+    assert len(plans) == 1 and "Exchange" not in plans[0]
