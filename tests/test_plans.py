@@ -70,3 +70,10 @@ def test_log_is_deduplicated_once_for_the_session_table(spark, monkeypatch):
     monkeypatch.setattr(session_table, "load_actions", lambda raw, out: (plans.append(plan_of(raw)), load(raw, out)))
     assert jobs.clean_session_table(spark, small_tables(spark)).count() > 0
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_page_sequences_are_built_once(spark, monkeypatch):
+    plans, search = [], paths.PrefixSpan.findFrequentSequentialPatterns
+    monkeypatch.setattr(paths.PrefixSpan, "findFrequentSequentialPatterns", lambda self, rows: (plans.append(plan_of(rows)), search(self, rows))[1])
+    assert jobs.frequent_page_paths(spark, small_tables(spark)).count() > 0
+    assert len(plans) == 1 and "Exchange" not in plans[0]
