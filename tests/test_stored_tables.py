@@ -105,6 +105,16 @@ def test_the_task_log_keeps_other_tasks(spark, data_root, tmp_path):
     assert len(before & files(log)) == len(before) - 1
 
 
+def test_the_task_log_has_few_files_for_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_log, "LOG_FOLDERS", 3)
+    tasks = spark.createDataFrame([(i, *[None] * 6, "{}") for i in range(40)], schemas.TASKS)
+    task_log.log_task_runs(log_rows(spark, LOG), people(spark, [1, 2]), tasks, str(tmp_path))
+    assert len(files(tmp_path)) == 3
+    task_log.log_task_runs(log_rows(spark, LOG), people(spark, [1, 2]), tasks.where("task_id in (3, 6)"), str(tmp_path))
+    assert len(files(tmp_path)) == 3
+    assert sorted(r["task_id"] for r in task_log.read_task_log(spark, str(tmp_path)).collect()) == list(range(40))
+
+
 def test_the_program_prints_the_report_of_a_folder_or_a_catalog(spark, data_root, capsys):
     folder = tables_folder(data_root, "sf0.001")
     rows = jobs.session_report(spark, folder, 12).orderBy("line_number").collect()
