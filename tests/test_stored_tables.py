@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionlens import __main__ as program
 from sessionlens import jobs, schemas
+from sessionlens.functions import parse_action_time
 from sessionlens.functions.json_text import json_object
 from sessionlens.plans import task_log
 from sessionlens.sources import erasure, ingest
@@ -81,6 +82,41 @@ def test_a_date_loaded_again_loses_its_old_rows(spark, tmp_path):
     assert ingest.read_quarantine(spark, table).count() == 2
 
 
+def test_loading_reads_the_rows_three_times(spark, tmp_path):
+    """Once for the dates, once for the accepted and once for the rejected rows; a null date is kept as one."""
+    rows = [("2026-05-01", 1, "a", "2026-05-01 9:00:00"), ("2026-05-02", 1, None, "n/a"), (None, 1, "b", "2026-05-01 9:00:00"), (None, None, "b", None)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    raw = spark.createDataFrame(log_rows(spark, rows).rdd.map(counted), schemas.ACTIONS)
+    ingest.load_actions(raw, str(tmp_path))
+    assert reads.value == 3 * len(rows)
+    accepted = ingest.read_accepted_actions(spark, str(tmp_path)).collect()
+    assert sorted((r["date"] or "", r["session_id"]) for r in accepted) == [("", "b"), ("2026-05-01", "a")]
+    rejected = ingest.read_quarantine(spark, str(tmp_path)).collect()
+    assert sorted((r["date"] or "", r["reason"]) for r in rejected) == [("", "bad_time"), ("2026-05-02", "missing_session")]
+
+
+def test_accepted_times_are_the_parsed_ones(spark):
+    texts = ["0001-01-01 0:00:00", "0000-01-01 00:00:00", "1500-02-29 1:00:00", "1582-10-10 12:00:00", "1900-02-29 1:00:00", "1969-12-31 23:59:59", "2026-05-01 9:05:07"]
+    texts += ["2026-05-01 09:05:07", "9999-12-31 23:59:59", "2026-02-30 1:00:00", "2026-05-01 24:00:00", "2026-05-01 9:00:60", "2026-05-01T09:00:00", "2026-05-01 9:00", " 2026-05-01 9:00:00", "2026-05-01 9:00:00\n", "", None]
+    raw = log_rows(spark, [("2026-05-01", i, "a", t) for i, t in enumerate(texts)])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        accepted, rejected = ingest.split_actions(raw)
+        seconds = {r[0]: r[1] for r in accepted.select("user_id", F.unix_seconds("action_time")).collect()}
+        parsed = {r[0]: r[1] for r in raw.select("user_id", F.unix_seconds(parse_action_time())).collect()}
+        assert seconds == {i: t for i, t in parsed.items() if t is not None} and len(seconds) >= 6
+        assert {r["user_id"] for r in rejected.collect()} == set(parsed) - set(seconds)
+        plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("yyyy-MM-dd") == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_text_after_a_json_object_is_rejected(spark):
     texts = ['{"a": ["b"]}', ' {} ', '{"a": 1}] trailing', '{"a": 1}, {"b": 2}', '{"a": 1}, 0] x', '{"a": 1} x', "[]", "{", "", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", json_object(F.col("t")).isNotNull().alias("ok"))
