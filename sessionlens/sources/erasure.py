erase_users: find the rows of erased users once and remove them without a shuffle

Symptom: Erasing a few users read the stored log over and over and shuffled all of it by user, although only a handful of ids had to be matched.
Evidence: Over a log of 4.07 million rows the job read 40.9 million rows and wrote 684 MB of shuffle; the largest exchange (323 MB) only served the join with the ids.
Fix: The ids are broadcast, as the caller holds them in memory anyway. The dates and sessions of the erased users are found in one pass and cached for the run, for the rows without a user and for the rewrite.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 964 s, shuffle 4.24 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 7.28 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 4939 -> 3703 s, shuffle 25.56 -> 0.00 GB, spill 8.16 -> 7.61 GB, read 52.35 -> 41.56 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 2181 -> 940 MB; with hot keys, at 1 GB of input CPU 1147 -> 891 s, shuffle 4.77 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 7.07 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 940 -> 906 MB.

@@ -47,22 +47,27 @@ def erase_users(spark: SparkSession, table_dir: str, user_ids: Iterable[int]) ->
     while the rows that tell of their session are all there: a run that breaks
     off can be repeated with the same ids and ends the same.
     """
-    erased = spark.createDataFrame([(int(i),) for i in set(user_ids)], "user_id long")
+    # the ids come from the caller, so they fit each task and the log needs no shuffle to meet them
+    erased = F.broadcast(spark.createDataFrame([(int(i),) for i in set(user_ids)], "user_id long"))
     path = os.path.join(table_dir, "log")
 
     log = read_log(spark, table_dir)
-    sessions = log.join(erased, "user_id", "left_semi").where(F.col("session_id").isNotNull()).select("session_id").distinct()
-    nameless = log.where(F.col("user_id").isNull())
-    dates = _values(nameless.join(sessions, "session_id", "left_semi"), "date")
-    if dates:
-        touched = F.col("date").isin(dates)
-        kept = log.where(touched & F.col("user_id").isNotNull()).unionByName(nameless.where(touched).join(sessions, "session_id", "left_anti"))
-        replace_partitions(kept, path, "date", dates)
-
-    log = read_log(spark, table_dir)
-    dates = _values(log.join(erased, "user_id", "left_semi"), "date")
-    if dates:
-        replace_partitions(log.where(F.col("date").isin(dates)).join(erased, "user_id", "left_anti"), path, "date", dates)
+    own = log.join(erased, "user_id", "left_semi").select("date", "session_id").distinct().persist()  # in the cache only, as nothing of these users may stay
+    try:
+        own_dates = _values(own, "date")
+        sessions = own.where(F.col("session_id").isNotNull()).select("session_id").distinct()
+        nameless = log.where(F.col("user_id").isNull())
+        dates = _values(nameless.join(sessions, "session_id", "left_semi"), "date") if own_dates else []
+        if dates:
+            touched = F.col("date").isin(dates)
+            kept = log.where(touched & F.col("user_id").isNotNull()).unionByName(nameless.where(touched).join(sessions, "session_id", "left_anti"))
+            replace_partitions(kept, path, "date", dates)
+    finally:
+        own.unpersist()
+
+    if own_dates:
+        log = read_log(spark, table_dir)
+        replace_partitions(log.where(F.col("date").isin(own_dates)).join(erased, "user_id", "left_anti"), path, "date", own_dates)
 
     path = os.path.join(table_dir, "users")
     parts = _values(read_users(spark, table_dir).join(erased, "user_id", "left_semi").select(_part().alias("part")), "part")

@@ -15,6 +15,7 @@ from sessionlens.plans import task_log
 from sessionlens.sources import erasure, ingest
 from tests.compare import rows_of_spark
 from tests.conftest import tables_folder
+from tests.test_plans import plan_of
 
 
 def files(path):
@@ -55,6 +56,18 @@ def test_erasing_rewrites_only_touched_partitions(spark, tmp_path):
     assert files(store) == after
 
 
+def test_erasing_finds_the_rows_of_erased_users_once(spark, tmp_path, monkeypatch):
+    store, write, plans = str(tmp_path / "store"), erasure.replace_partitions, []
+    monkeypatch.setattr(erasure, "replace_partitions", lambda df, *rest: (plans.append(plan_of(df)), write(df, *rest)))
+    erasure.store_tables(log_rows(spark, LOG), people(spark, [1, 2]), store)
+    erasure.erase_users(spark, store, [1])
+    nameless, own, profiles = plans
+    assert "InMemoryTableScan" in nameless
+    for plan in (own, profiles):  # each is rewritten where it is read
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert not spark._jsparkSession.sharedState().cacheManager().numCachedEntries()
+
+
 def test_a_broken_off_erasure_can_be_repeated(spark, tmp_path, monkeypatch):
     store, write, done = str(tmp_path / "store"), erasure.replace_partitions, []
 
