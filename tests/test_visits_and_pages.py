@@ -54,6 +54,22 @@ def test_longer_gaps_never_add_visits(spark):
     assert counts == sorted(counts, reverse=True) and counts[-1] == 2
 
 
+def test_page_moves_read_the_log_once(spark):
+    """Copies of a step move from a page to itself; rows without a session, page or time make no move."""
+    rows = [{"session_id": "a", "t": 1, "page_id": 5}] * 3 + [{"session_id": "a", "t": 2, "page_id": p} for p in (7, 5, 7)] + [{"session_id": "b", "t": 1, "page_id": 5}] * 2
+    rows += [{"session_id": None, "t": 1, "page_id": 5}, {"session_id": "a", "t": 1, "page_id": None}, {"session_id": "a", "t": None, "page_id": 5}, {"session_id": "c", "t": 3, "page_id": 7}]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    log = spark.createDataFrame(actions(spark, rows).rdd.map(counted), schemas.ACTIONS)
+    got = {(r["from_page"], r["to_page"]): r["moves"] for r in paths.page_transitions(log).collect()}
+    assert got == {(5, 5): 2 + 1 + 1, (5, 7): 1, (7, 7): 1}
+    assert reads.value == len(rows)
+
+
 def test_page_importance_matches_a_dense_solution(spark):
     rng = random.Random(3)
     rows = [{"session_id": f"s{i % 60}", "t": i, "page_id": min(int(rng.expovariate(0.2)), 29)} for i in range(900)]
